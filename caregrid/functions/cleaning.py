@@ -40,9 +40,15 @@ MISSING_TOKENS: tuple[str, ...] = (
 
 _NON_ALNUM = re.compile(r"[^0-9a-z]+")
 
-# Leading or trailing Unicode white space, tabs included. Spark's trim() only
-# removes the space character.
-_OUTER_WS = r"(?U)^\s+|\s+$"
+# White space stripped from the ends of ids and names: ASCII space and
+# controls (tab, newline, vertical tab, form feed, carriage return, the file,
+# group, record and unit separators), next line, no-break space and the
+# Unicode space separators. Spark's one-argument trim() removes only ' '.
+WHITESPACE = (
+    " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def normalize_header(name: str) -> str:
@@ -57,8 +63,10 @@ def nullify_tokens(col: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Col
 
 
 def strip_ws(col: Column) -> Column:
-    """Remove outer white space (including tabs); inner spacing is kept."""
-    return F.regexp_replace(col, _OUTER_WS, "")
+    """Remove outer white space (including tabs); inner spacing is kept.
+    A character-set trim, much cheaper than a regular expression on long
+    names."""
+    return F.trim(col, F.lit(WHITESPACE))
 
 
 def is_missing(col: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:

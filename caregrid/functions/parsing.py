@@ -62,8 +62,17 @@ def parse_flag(col: Column) -> Column:
 
 
 def parse_date(col: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
-    """First format that yields a real calendar date, else NULL."""
-    return F.coalesce(*[F.try_to_date(col, fmt) for fmt in formats])
+    """First format that yields a real calendar date, else NULL.
+
+    Each format is only tried on text that has its separator, so a value is
+    not run through parsers that cannot match it.
+    """
+    attempts = []
+    for fmt in formats:
+        sep = "/" if "/" in fmt else "-" if "-" in fmt else None
+        parsed = F.try_to_date(col, fmt)
+        attempts.append(F.when(col.contains(sep), parsed) if sep else parsed)
+    return F.coalesce(*attempts)
 
 
 def date_key(col: Column) -> Column:
