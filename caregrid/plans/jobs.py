@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caregrid.plans import etl_reports, reports
+from caregrid.plans import etl_reports, metrics, reports
 from caregrid.plans.build import build_for
 from caregrid.plans.warehouse import raw_paths
 
@@ -198,3 +198,8 @@ def category_trend_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hospital_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.hospital_categories(_tables(spark, source_dir))
+
+
+def dashboard_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard metrics per census region, with no slicer applied."""
+    return metrics.dashboard_metrics(_tables(spark, source_dir), by=["region"])

@@ -427,6 +427,31 @@ FROM fact_m GROUP BY 1, 2""",
     "hospital_categories": """
 SELECT facility_id, category, CAST(count(*) AS BIGINT) AS measure_record_count, avg(score) AS avg_score
 FROM fact_m GROUP BY 1, 2""",
+    "dashboard_metrics": f"""
+, er_ids AS (SELECT measure_id FROM dim_measure WHERE category = 'Timely Care'
+             AND (lower(measure_name) LIKE '%emergency%' OR lower(measure_name) LIKE '%ed%'
+                  OR lower(measure_name) LIKE '%wait%')),
+hf AS (SELECT g.region, h.facility_id, h.overall_rating FROM dim_hospital h
+       LEFT JOIN dim_geography g ON g.state = h.state),
+ff AS (SELECT f.*, hf.region, f.measure_id IN (SELECT measure_id FROM er_ids) AS er
+       FROM fact_m f JOIN hf USING (facility_id)),
+r AS (SELECT region, count(*) AS n, avg(score) AS m,
+             avg(score) FILTER (WHERE er) AS er_m,
+             avg(score) FILTER (WHERE category = 'Patient Experience') AS pe_m,
+             avg(score) FILTER (WHERE category = 'Readmissions and Deaths') AS rd_m
+      FROM ff GROUP BY region),
+hr AS (SELECT region, count(*) AS hc, avg(overall_rating) AS rating FROM hf GROUP BY region),
+cr AS (SELECT hf.region, avg(c.composite) AS comp FROM composites c JOIN hf USING (facility_id)
+       GROUP BY hf.region),
+nat AS (SELECT avg(score) AS m FROM fact_hospital_measures)
+SELECT hr.region, CAST(hr.hc AS BIGINT) AS total_hospitals,
+       CAST(COALESCE(r.n, 0) AS BIGINT) AS total_measure_records,
+       hr.rating::DOUBLE AS avg_overall_rating, r.m AS avg_measure_score,
+       nat.m AS national_avg_measure_score, r.m - nat.m AS difference_from_national,
+       {_flag_sign('r.m - nat.m')} AS benchmark_flag, r.er_m AS avg_er_wait_score,
+       r.pe_m AS avg_patient_experience_score, r.rd_m AS avg_readmission_score,
+       cr.comp AS avg_composite_score
+FROM hr LEFT JOIN r USING (region) LEFT JOIN cr USING (region) CROSS JOIN nat""",
     "rating_score_correlation": """
 , hc AS (SELECT facility_id, category, avg(score) AS m FROM fact_m GROUP BY 1, 2)
 SELECT category, CAST(count(*) AS BIGINT) AS n_hospitals,

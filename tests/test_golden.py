@@ -171,3 +171,17 @@ def test_partition_count_does_not_change_results(spark, golden):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_dashboard_metrics_match_sliced_overview(golden):
+    from caregrid.plans.metrics import dashboard_metrics
+    t = golden.tables()
+    sliced = reports.sliced_overview(t, regions=["South"], types=None,
+                                     categories=["Timely Care"]).first()
+    row = dashboard_metrics(t, regions=["South"], categories=["Timely Care"]).first()
+    assert row.total_hospitals == sliced.total_hospitals == 3
+    assert row.total_measure_records == sliced.total_measure_records == 2
+    assert row.avg_measure_score == sliced.avg_measure_score == 75.0
+    assert row.national_avg_measure_score == sliced.national_avg_measure_score == 120.0
+    assert row.benchmark_flag == sliced.benchmark_flag == "Below"
+    assert row.avg_er_wait_score == 75.0
