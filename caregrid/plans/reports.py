@@ -102,6 +102,23 @@ def score_stats(score: str = "score") -> list[Column]:
             exact_mean(F.col(score)).alias("_mean")]
 
 
+def score_parts(score: str = "score") -> list[Column]:
+    """Exact decimal sum and count of scores: partial results that roll up
+    to any coarser level without rereading the facts."""
+    return [F.sum(score).alias("_s"), F.count(score).alias("_n")]
+
+
+def mean_of_parts(s: str = "_s", n: str = "_n") -> Column:
+    return F.try_divide(F.col(s).cast("double"), F.col(n))
+
+
+def rolled_up_mean(parts: DataFrame, by: Sequence[str], alias: str) -> DataFrame:
+    """Mean over all facts behind ``parts`` (per ``by``), from the partial
+    sums and counts: exact, and computed from the already aggregated rows."""
+    return parts.groupBy(*by).agg(
+        F.try_divide(F.sum("_s").cast("double"), F.sum("_n")).alias(alias))
+
+
 def hospital_composites(t: Tables) -> DataFrame:
     """Per hospital with facts: fact count and plain mean of all its scores
     (no direction adjustment)."""
@@ -139,9 +156,10 @@ def er_wait_by_region(t: Tables, terms: Sequence[str] = ER_TERMS) -> DataFrame:
     the same facts (a mean over fact rows, not over regions)."""
     er = with_region(with_state(er_facts(t, terms), t), t)
     regional = er.groupBy("region").agg(
-        F.count_distinct("facility_id").alias("hospital_count"), *score_stats())
-    national = one_row(er.agg(exact_mean(F.col("score")).alias("_national")))
-    return regional.crossJoin(national).select(
+        F.count_distinct("facility_id").alias("hospital_count"),
+        F.count(F.lit(1)).alias("measure_record_count"), *score_parts())
+    national = one_row(rolled_up_mean(regional, [], "_national"))
+    return regional.withColumn("_mean", mean_of_parts()).crossJoin(national).select(
         "region",
         F.col("hospital_count").cast("long"),
         F.col("measure_record_count").cast("long"),
@@ -155,8 +173,10 @@ def er_wait_by_state(t: Tables, terms: Sequence[str] = ER_TERMS) -> DataFrame:
     """Each state's mean emergency-care score against the national mean."""
     er = with_state(er_facts(t, terms), t)
     by_state = er.groupBy("state").agg(
-        F.count_distinct("facility_id").alias("hospital_count"), *score_stats())
-    national = one_row(er.agg(exact_mean(F.col("score")).alias("_national")))
+        F.count_distinct("facility_id").alias("hospital_count"),
+        F.count(F.lit(1)).alias("measure_record_count"), *score_parts())
+    national = one_row(rolled_up_mean(by_state, [], "_national"))
+    by_state = by_state.withColumn("_mean", mean_of_parts())
     return with_region(by_state.crossJoin(national), t, "left").select(
         "state", "region",
         F.col("hospital_count").cast("long"),
@@ -384,12 +404,14 @@ def category_national_means(t: Tables) -> DataFrame:
 
 def comparison_matrix(t: Tables) -> DataFrame:
     """Hospital x category mean scores against the national category mean,
-    flagged Above, At or Below (measure direction ignored)."""
+    flagged Above, At or Below (measure direction ignored). The national
+    means roll up from the cell sums, so the facts are read once."""
     f = with_category(facts(t), t)
-    cells = f.groupBy("facility_id", "category").agg(exact_mean(F.col("score")).alias("avg_score"))
-    nat = category_national_means(t)
+    cells = f.groupBy("facility_id", "category").agg(*score_parts())
+    nat = rolled_up_mean(cells, ["category"], "national_avg_score")
     names = hospitals(t).select("facility_id", F.col("name").alias("hospital_name"))
-    out = lookup_join(cells, nat, "category").join(names, "facility_id", "left")
+    out = lookup_join(cells.withColumn("avg_score", mean_of_parts()), nat, "category")
+    out = out.join(names, "facility_id", "left")
     diff = F.col("avg_score") - F.col("national_avg_score")
     return out.select("facility_id", "category", "hospital_name", "avg_score",
                       "national_avg_score", diff.alias("difference"),
@@ -527,10 +549,12 @@ def sliced_overview(t: Tables, regions: Sequence[str] | None = ("South",),
 
 def state_benchmark_flags(t: Tables) -> DataFrame:
     """Per state and category, the mean score against the national category
-    mean, flagged Above, At or Below."""
+    mean (rolled up from the same partial sums), flagged Above, At or Below."""
     f = with_category(with_state(facts(t), t), t)
-    per = f.groupBy("state", "category").agg(*score_stats())
-    out = lookup_join(per, category_national_means(t), "category")
+    per = f.groupBy("state", "category").agg(
+        F.count(F.lit(1)).alias("measure_record_count"), *score_parts())
+    nat = rolled_up_mean(per, ["category"], "national_avg_score")
+    out = lookup_join(per.withColumn("_mean", mean_of_parts()), nat, "category")
     diff = F.col("_mean") - F.col("national_avg_score")
     return out.select("state", "category", F.col("measure_record_count").cast("long"),
                       F.col("_mean").alias("avg_score"), "national_avg_score",
@@ -539,11 +563,13 @@ def state_benchmark_flags(t: Tables) -> DataFrame:
 
 def region_category_scores(t: Tables) -> DataFrame:
     """Per region and category, the mean score against the national category
-    mean (unrounded)."""
+    mean (unrounded; national figures roll up from the regional sums)."""
     f = with_category(with_region(with_state(facts(t), t), t), t)
     per = f.groupBy("region", "category").agg(
-        F.count_distinct("facility_id").alias("hospital_count"), *score_stats())
-    out = lookup_join(per, category_national_means(t), "category")
+        F.count_distinct("facility_id").alias("hospital_count"),
+        F.count(F.lit(1)).alias("measure_record_count"), *score_parts())
+    nat = rolled_up_mean(per, ["category"], "national_avg_score")
+    out = lookup_join(per.withColumn("_mean", mean_of_parts()), nat, "category")
     return out.select("region", "category", F.col("hospital_count").cast("long"),
                       F.col("measure_record_count").cast("long"),
                       F.col("_mean").alias("avg_score"), "national_avg_score",
