@@ -78,8 +78,11 @@ class WarehouseBuild:
             self.staged(), self.dim_hospital(), self.dim_measure()))
 
     def fact_hospital_measures(self) -> DataFrame:
+        # Sorted within each file by facility and measure, so Parquet row
+        # group statistics let lookups of a few hospitals skip most data.
         return self._get("fact_hospital_measures",
-                         lambda: wh.with_fact_id(wh.fact_table(self.checked())[0]))
+                         lambda: wh.with_fact_id(wh.fact_table(self.checked())[0])
+                         .sortWithinPartitions("facility_id", "measure_id"))
 
     def rejected_facts(self) -> DataFrame:
         return self._get("rejected_facts", lambda: wh.fact_table(self.checked())[1])

@@ -13,10 +13,18 @@ from __future__ import annotations
 
 from caregrid.functions.cleaning import MISSING_TOKENS
 from caregrid.plans.schema import (
+    CATEGORIES,
     FACT_REJECT_REASON,
+    FOREIGN_KEYS,
     HOSPITAL_REJECT_REASON,
+    HOSPITAL_SOURCE,
+    HOSPITAL_TARGETS,
+    MEASURE_SOURCES,
+    MEASURE_TARGETS,
     REGION_STATES,
+    REGIONS,
     STATE_CODES,
+    WAREHOUSE_TABLES,
 )
 
 
@@ -480,6 +488,93 @@ SELECT source, column_name, CAST(max(row_count) AS BIGINT) AS row_count,
 FROM cells GROUP BY source, column_name"""
 
 
+def _mapping_sql() -> str:
+    rows = []
+    specs = [(HOSPITAL_SOURCE, HOSPITAL_TARGETS)] + [(m.table, MEASURE_TARGETS) for m in MEASURE_SOURCES]
+    for source, targets in specs:
+        for t in targets:
+            for priority, alias in enumerate(t.aliases):
+                rows.append(f"({_q(source)}, {_q(t.name)}, {_q(alias)}, {priority}, "
+                            f"{'true' if t.required else 'false'})")
+    sources = ", ".join(_q(s) for s, _ in specs)
+    return f"""WITH aliases(source, target, alias, priority, required) AS (VALUES {", ".join(rows)}),
+cols AS (
+  SELECT table_name AS source,
+         trim(regexp_replace(lower(column_name), '[^0-9a-z]+', '_', 'g'), '_') AS column_name
+  FROM information_schema.columns WHERE table_name IN ({sources})),
+pick AS (
+  SELECT a.source, a.target, a.required,
+         min_by(a.alias, a.priority) FILTER (WHERE c.column_name IS NOT NULL) AS source_column
+  FROM aliases a LEFT JOIN cols c ON c.source = a.source AND c.column_name = a.alias
+  GROUP BY a.source, a.target, a.required),
+usable AS (
+  SELECT source, bool_and(NOT required OR source_column IS NOT NULL) AS ok FROM pick GROUP BY source)
+SELECT p.source, p.target, p.source_column, p.required,
+       CASE WHEN p.source = {_q(HOSPITAL_SOURCE)} THEN true ELSE u.ok END AS usable
+FROM pick p JOIN usable u USING (source)"""
+
+
+# Alias resolution per raw source, from the raw views' column names.
+SOURCE_COLUMN_MAPPING_SQL = _mapping_sql()
+
+
+def _constraints_sql() -> str:
+    parts = []
+
+    def add(rule: str, sql: str) -> None:
+        parts.append(f"SELECT {_q(rule)} AS rule, CAST(({sql}) AS BIGINT) AS violations")
+
+    def dup(table: str, keys: str) -> str:
+        return (f"SELECT COALESCE(sum(n), 0) FROM (SELECT count(*) AS n FROM {table} "
+                f"GROUP BY {keys} HAVING count(*) > 1)")
+
+    for spec in WAREHOUSE_TABLES:
+        add(f"primary_key:{spec.name}", dup(spec.name, spec.key))
+    add("unique:dim_time.full_date", dup("dim_time", "full_date"))
+    add("unique:fact_hospital_measures.natural_key",
+        dup("fact_hospital_measures", "facility_id, measure_id, start_date, end_date"))
+    for child, ccol, parent, pcol in FOREIGN_KEYS:
+        add(f"foreign_key:{child}.{ccol}",
+            f"SELECT count(*) FROM {child} c WHERE c.{ccol} IS NOT NULL AND NOT EXISTS "
+            f"(SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{ccol})")
+    regions = ", ".join(_q(r) for r in REGIONS)
+    cats = ", ".join(_q(c) for c in CATEGORIES)
+    checks = {
+        "dim_geography": [("check:dim_geography.region", f"region NOT IN ({regions})")],
+        "dim_hospital": [("check:dim_hospital.overall_rating", "overall_rating NOT BETWEEN 1 AND 5")],
+        "dim_measure": [("check:dim_measure.category", f"category NOT IN ({cats})")],
+        "dim_time": [("check:dim_time.quarter", "quarter NOT BETWEEN 1 AND 4"),
+                     ("check:dim_time.month", "month NOT BETWEEN 1 AND 12")],
+        "fact_hospital_measures": [
+            ("check:fact_hospital_measures.sample_size", "sample_size < 0"),
+            ("check:fact_hospital_measures.denominator", "denominator < 0"),
+            ("check:fact_hospital_measures.dates", "start_date > end_date"),
+        ],
+    }
+    for spec in WAREHOUSE_TABLES:
+        rules = list(checks.get(spec.name, []))
+        rules += [(f"not_null:{spec.name}.{c.name}", f"{c.name} IS NULL")
+                  for c in spec.columns if c.not_null]
+        rules += [(f"length:{spec.name}.{c.name}", f"length({c.name}) > {c.length}")
+                  for c in spec.columns if c.length is not None]
+        for rule, cond in rules:
+            add(rule, f"SELECT count(*) FILTER (WHERE COALESCE({cond}, false)) FROM {spec.name}")
+    return WAREHOUSE_CTES + "\n" + "\nUNION ALL\n".join(parts)
+
+
+# Violation count of every warehouse constraint over the rebuilt tables.
+WAREHOUSE_CONSTRAINT_CHECK_SQL = _constraints_sql()
+
+# Rows written by the whole job: the five tables and both reject outputs.
+WAREHOUSE_REFRESH_SQL = WAREHOUSE_CTES + """
+SELECT 'dim_geography' AS table_name, (SELECT count(*) FROM dim_geography)::BIGINT AS row_count
+UNION ALL SELECT 'dim_hospital', (SELECT count(*) FROM dim_hospital)
+UNION ALL SELECT 'dim_measure', (SELECT count(*) FROM dim_measure)
+UNION ALL SELECT 'dim_time', (SELECT count(*) FROM dim_time)
+UNION ALL SELECT 'fact_hospital_measures', (SELECT count(*) FROM fact_hospital_measures)
+UNION ALL SELECT 'rejected_dim_hospital', (SELECT count(*) FROM rejected_hospitals)
+UNION ALL SELECT 'rejected_fact_hospital_measures', (SELECT count(*) FROM rejected_facts)"""
+
 # Column profile of the five raw sources, straight from the raw views.
 RAW_SOURCE_PROFILE_SQL = _profile_sql(
     ("hospital_info", "timely_effective_care", "complications_deaths", "patient_survey",
@@ -490,4 +585,7 @@ def oracle_queries() -> dict[str, str]:
     """Complete DuckDB SQL per query name."""
     out = {name: WAREHOUSE_CTES + body for name, body in _BODIES.items()}
     out["raw_source_profile"] = RAW_SOURCE_PROFILE_SQL
+    out["source_column_mapping"] = SOURCE_COLUMN_MAPPING_SQL
+    out["warehouse_constraint_check"] = WAREHOUSE_CONSTRAINT_CHECK_SQL
+    out["warehouse_refresh"] = WAREHOUSE_REFRESH_SQL
     return out

@@ -475,15 +475,21 @@ def composite_by_ownership(t: Tables) -> DataFrame:
         F.avg("composite").alias("avg_composite_score"))
 
 
-def hospital_summary(t: Tables) -> DataFrame:
-    """Drill-through card for every hospital: attributes, region, fact count,
-    mean score and number of measure categories reported."""
-    f = with_category(facts(t), t)
+def hospital_summary(t: Tables, ids: Sequence[str] | None = None) -> DataFrame:
+    """Drill-through card for every hospital (or only ``ids``): attributes,
+    region, fact count, mean score and number of measure categories
+    reported. An id filter reaches the Parquet scans of both tables."""
+    f = facts(t)
+    h = hospitals(t)
+    if ids is not None:
+        f = f.filter(F.col("facility_id").isin(list(ids)))
+        h = h.filter(F.col("facility_id").isin(list(ids)))
+    f = with_category(f, t)
     per = f.groupBy("facility_id").agg(
         F.count(F.lit(1)).alias("n"),
         exact_mean(F.col("score")).alias("avg_measure_score"),
         F.count_distinct("category").alias("c"))
-    h = with_region(hospitals(t), t, "left")
+    h = with_region(h, t, "left")
     return h.join(per, "facility_id", "left").select(
         "facility_id", "name", "city", "state", "region", "type", "ownership",
         "emergency_services", "overall_rating",
@@ -492,11 +498,14 @@ def hospital_summary(t: Tables) -> DataFrame:
         F.coalesce(F.col("c"), F.lit(0)).cast("int").alias("categories_reported"))
 
 
-def hospital_measure_benchmark(t: Tables) -> DataFrame:
-    """Every fact against the national mean of the same measure and start
-    year, flagged Above, At or Below."""
+def hospital_measure_benchmark(t: Tables, ids: Sequence[str] | None = None) -> DataFrame:
+    """Every fact (or only those of hospitals ``ids``) against the national
+    mean of the same measure and start year, flagged Above, At or Below.
+    National means always cover all hospitals."""
     f = with_year(facts(t))
     nat = f.groupBy("measure_id", "year").agg(exact_mean(F.col("score")).alias("national_avg_score"))
+    if ids is not None:
+        f = f.filter(F.col("facility_id").isin(list(ids)))
     names = t["dim_measure"].select("measure_id", "measure_name", "category")
     out = lookup_join(lookup_join(f, nat, ["measure_id", "year"]), names, "measure_id", "left")
     diff = F.col("score").cast("double") - F.col("national_avg_score")
@@ -630,9 +639,13 @@ def category_trend_by_year(t: Tables) -> DataFrame:
         exact_mean(F.col("score")).alias("avg_score"))
 
 
-def hospital_categories(t: Tables) -> DataFrame:
-    """Mean score per hospital and measure category (drill-through)."""
-    f = with_category(facts(t), t)
+def hospital_categories(t: Tables, ids: Sequence[str] | None = None) -> DataFrame:
+    """Mean score per hospital and measure category (drill-through), for
+    every hospital or only ``ids``."""
+    f = facts(t)
+    if ids is not None:
+        f = f.filter(F.col("facility_id").isin(list(ids)))
+    f = with_category(f, t)
     return f.groupBy("facility_id", "category").agg(
         F.count(F.lit(1)).cast("long").alias("measure_record_count"),
         exact_mean(F.col("score")).alias("avg_score"))

@@ -46,3 +46,9 @@ def test_scan_reads_only_needed_columns(tables):
 def test_sketch_plans_have_partial_aggregation(tables):
     text = plan(statistics.approx_measure_quantiles(tables))
     assert "partial_percentile_approx" in text
+
+
+def test_drill_through_filter_reaches_the_scan(tables):
+    text = plan(reports.hospital_summary(tables, ids=["0100000129"]))
+    assert "PushedFilters: [IsNotNull(facility_id), In(facility_id, [0100000129])" in text or \
+        "EqualTo(facility_id,0100000129)" in text
