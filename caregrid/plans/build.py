@@ -14,7 +14,8 @@ from __future__ import annotations
 import threading
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from caregrid.plans import warehouse as wh
 from caregrid.plans.schema import HOSPITAL_SOURCE, STAGED_COLUMNS
@@ -22,6 +23,16 @@ from caregrid.session import scratch_path
 from caregrid.sources.raw import ORDER_COL
 
 
+class WarehouseTables(dict):
+    """The five warehouse tables by name, with the exact row count of each
+    (recorded while it was written), so joins can prove a side is small
+    without another pass over it."""
+
+    def __init__(self, tables: Mapping[str, DataFrame], rows: Mapping[str, int]):
+        super().__init__(tables)
+        self.rows = dict(rows)
+
+
 class WarehouseBuild:
     """Lazily built warehouse tables for one set of raw sources."""
 
@@ -32,12 +43,15 @@ class WarehouseBuild:
         self.sources = wh.extract_sources(spark, self.paths, fmt)
         self.root = root or scratch_path(spark, "build")
         self._tables: dict[str, DataFrame] = {}
+        self.rows: dict[str, int] = {}
         self._lock = threading.RLock()
 
     # -- materialisation -------------------------------------------------
     def _written(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.root}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        seen = Observation(f"rows_{name}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        self.rows[name] = int(seen.get["rows"])
         return self.spark.read.parquet(path)
 
     def _get(self, name: str, define) -> DataFrame:
@@ -87,15 +101,16 @@ class WarehouseBuild:
     def rejected_facts(self) -> DataFrame:
         return self._get("rejected_facts", lambda: wh.fact_table(self.checked())[1])
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The five warehouse tables by name."""
-        return {
+    def tables(self) -> WarehouseTables:
+        """The five warehouse tables by name, with their row counts."""
+        tables = {
             "dim_geography": self.dim_geography(),
             "dim_hospital": self.dim_hospital(),
             "dim_measure": self.dim_measure(),
             "dim_time": self.dim_time(),
             "fact_hospital_measures": self.fact_hospital_measures(),
         }
+        return WarehouseTables(tables, {k: self.rows[k] for k in tables})
 
 
 _BUILDS: dict[tuple[str, str], WarehouseBuild] = {}
@@ -120,4 +135,4 @@ def forget_builds() -> None:
         _BUILDS.clear()
 
 
-__all__ = ["WarehouseBuild", "build_for", "forget_builds", "ORDER_COL"]
+__all__ = ["WarehouseBuild", "WarehouseTables", "build_for", "forget_builds", "ORDER_COL"]

@@ -38,6 +38,7 @@ from caregrid.plans.reports import (
     Tables,
     facts,
     geography,
+    is_small,
     match_measures,
     one_row,
     slice_hospitals,
@@ -68,7 +69,8 @@ def dashboard_metrics(t: Tables, by: Sequence[str] = (), regions: Sequence[str]
     f = facts(t)
     if years is not None:
         f = f.filter(F.year("start_date").isin(list(years)))
-    f = lookup_join(f, m.select("measure_id", "category", "_er"), "measure_id")
+    f = lookup_join(f, m.select("measure_id", "category", "_er"), "measure_id",
+                    small=is_small(t, "dim_measure"))
 
     def part(cond):
         return (F.sum(F.when(cond, F.col("score"))), F.count(F.when(cond, F.col("score"))))
@@ -80,7 +82,9 @@ def dashboard_metrics(t: Tables, by: Sequence[str] = (), regions: Sequence[str]
         F.count(F.lit(1)).alias("n"), F.sum("score").alias("s"),
         er_s.alias("er_s"), er_n.alias("er_n"), pe_s.alias("pe_s"), pe_n.alias("pe_n"),
         rd_s.alias("rd_s"), rd_n.alias("rd_n"))
-    national = one_row(f.agg(_div(F.sum("score"), F.count("score")).alias("national_avg_measure_score")))
+    # Hospital and geography slicers do not apply to the national figure, so
+    # it rolls up from the per-hospital sums of every hospital.
+    national = one_row(per_h.agg(_div(F.sum("s"), F.sum("n")).alias("national_avg_measure_score")))
 
     joined = h.join(per_h, "facility_id", "left")
     grouped = joined.groupBy(*by).agg(

@@ -30,7 +30,7 @@ from caregrid.operators.analytics import (
     top_bottom_n,
     with_prior,
 )
-from caregrid.operators.joins import lookup_join
+from caregrid.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most, lookup_join
 
 Tables = Mapping[str, DataFrame]
 
@@ -62,14 +62,23 @@ def with_year(df: DataFrame) -> DataFrame:
     return df.withColumn("year", F.year("start_date").cast("int"))
 
 
+def is_small(t: Tables, name: str, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether warehouse table ``name`` has at most ``max_rows`` rows: from
+    the count recorded when it was written, else by a bounded count."""
+    rows = getattr(t, "rows", {}).get(name)
+    return rows <= max_rows if rows is not None else has_at_most(t[name], max_rows)
+
+
 def with_category(fact: DataFrame, t: Tables) -> DataFrame:
-    """Attach the measure category to each fact (measure list is small and
-    size-checked before broadcast)."""
-    return lookup_join(fact, t["dim_measure"].select("measure_id", "category"), "measure_id")
+    """Attach the measure category to each fact (the measure list is
+    broadcast when its size is proven small)."""
+    return lookup_join(fact, t["dim_measure"].select("measure_id", "category"), "measure_id",
+                       small=is_small(t, "dim_measure"))
 
 
 def with_state(fact: DataFrame, t: Tables) -> DataFrame:
-    return lookup_join(fact, hospitals(t).select("facility_id", "state"), "facility_id")
+    return lookup_join(fact, hospitals(t).select("facility_id", "state"), "facility_id",
+                       small=is_small(t, "dim_hospital"))
 
 
 def with_region(df: DataFrame, t: Tables, how: str = "inner") -> DataFrame:
@@ -94,7 +103,7 @@ def er_facts(t: Tables, terms: Sequence[str] = ER_TERMS) -> DataFrame:
     name contains 'emergency', 'ed' or 'wait'. Plain substring matching, so
     'median' and 'treated' match too; pass other ``terms`` to narrow it."""
     er = match_measures(t["dim_measure"], ER_CATEGORY, terms).select("measure_id")
-    return lookup_join(facts(t), er, "measure_id", "left_semi")
+    return lookup_join(facts(t), er, "measure_id", "left_semi", small=is_small(t, "dim_measure"))
 
 
 def score_stats(score: str = "score") -> list[Column]:
@@ -254,7 +263,7 @@ def yoy_score_change_by_measure(t: Tables) -> DataFrame:
         F.count_distinct("facility_id").alias("hospital_count"), *score_stats())
     per = with_prior(per, ["measure_id"], "year", {"_mean": "_prior"})
     names = t["dim_measure"].select("measure_id", "measure_name", "category")
-    per = lookup_join(per, names, "measure_id", "left")
+    per = lookup_join(per, names, "measure_id", "left", small=is_small(t, "dim_measure"))
     return per.select(
         "measure_id", "year", "measure_name", "category",
         F.col("measure_record_count").cast("long"), F.col("hospital_count").cast("long"),
@@ -346,7 +355,7 @@ def measure_outlier_hospitals(t: Tables, threshold: float = 3.0) -> DataFrame:
     stats = hm.groupBy("measure_id").agg(F.avg("hospital_mean").alias("measure_mean"),
                                          F.stddev_pop("hospital_mean").alias("measure_sd"))
     z = (F.col("hospital_mean") - F.col("measure_mean")) / F.col("measure_sd")
-    return (lookup_join(hm, stats, "measure_id")
+    return (lookup_join(hm, stats, "measure_id", small=is_small(t, "dim_measure"))
             .filter(F.col("measure_sd") > 0)
             .select("measure_id", "facility_id", "hospital_mean", "measure_mean", "measure_sd",
                     z.alias("z_score"))
@@ -410,7 +419,8 @@ def comparison_matrix(t: Tables) -> DataFrame:
     cells = f.groupBy("facility_id", "category").agg(*score_parts())
     nat = rolled_up_mean(cells, ["category"], "national_avg_score")
     names = hospitals(t).select("facility_id", F.col("name").alias("hospital_name"))
-    out = lookup_join(cells.withColumn("avg_score", mean_of_parts()), nat, "category")
+    out = lookup_join(cells.withColumn("avg_score", mean_of_parts()), nat, "category",
+                      small=is_small(t, "dim_measure"))
     out = out.join(names, "facility_id", "left")
     diff = F.col("avg_score") - F.col("national_avg_score")
     return out.select("facility_id", "category", "hospital_name", "avg_score",
@@ -507,7 +517,12 @@ def hospital_measure_benchmark(t: Tables, ids: Sequence[str] | None = None) -> D
     if ids is not None:
         f = f.filter(F.col("facility_id").isin(list(ids)))
     names = t["dim_measure"].select("measure_id", "measure_name", "category")
-    out = lookup_join(lookup_join(f, nat, ["measure_id", "year"]), names, "measure_id", "left")
+    # One national row per measure and year: bounded by measures times dates.
+    nat_small = is_small(t, "dim_measure") and is_small(t, "dim_time") and (
+        getattr(t, "rows", {}).get("dim_measure", DEFAULT_BROADCAST_ROWS)
+        * getattr(t, "rows", {}).get("dim_time", DEFAULT_BROADCAST_ROWS) <= DEFAULT_BROADCAST_ROWS)
+    out = lookup_join(lookup_join(f, nat, ["measure_id", "year"], small=nat_small or None),
+                      names, "measure_id", "left", small=is_small(t, "dim_measure"))
     diff = F.col("score").cast("double") - F.col("national_avg_score")
     return out.select("facility_id", "measure_id", "start_date", "end_date", "measure_name",
                       "category", "score", "national_avg_score", diff.alias("difference"),
@@ -542,8 +557,10 @@ def sliced_overview(t: Tables, regions: Sequence[str] | None = ("South",),
     m = t["dim_measure"]
     if categories is not None:
         m = m.filter(F.col("category").isin(list(categories)))
-    mf = lookup_join(facts(t), m.select("measure_id"), "measure_id", "left_semi")
-    sliced = lookup_join(mf, h.select("facility_id"), "facility_id", "left_semi")
+    mf = lookup_join(facts(t), m.select("measure_id"), "measure_id", "left_semi",
+                     small=is_small(t, "dim_measure"))
+    sliced = lookup_join(mf, h.select("facility_id"), "facility_id", "left_semi",
+                         small=is_small(t, "dim_hospital"))
     head = h.agg(F.count(F.lit(1)).cast("long").alias("total_hospitals"),
                  F.avg("overall_rating").cast("double").alias("avg_overall_rating"))
     sf = sliced.agg(F.count(F.lit(1)).cast("long").alias("total_measure_records"),
@@ -563,7 +580,8 @@ def state_benchmark_flags(t: Tables) -> DataFrame:
     per = f.groupBy("state", "category").agg(
         F.count(F.lit(1)).alias("measure_record_count"), *score_parts())
     nat = rolled_up_mean(per, ["category"], "national_avg_score")
-    out = lookup_join(per.withColumn("_mean", mean_of_parts()), nat, "category")
+    out = lookup_join(per.withColumn("_mean", mean_of_parts()), nat, "category",
+                      small=is_small(t, "dim_measure"))
     diff = F.col("_mean") - F.col("national_avg_score")
     return out.select("state", "category", F.col("measure_record_count").cast("long"),
                       F.col("_mean").alias("avg_score"), "national_avg_score",
@@ -578,7 +596,8 @@ def region_category_scores(t: Tables) -> DataFrame:
         F.count_distinct("facility_id").alias("hospital_count"),
         F.count(F.lit(1)).alias("measure_record_count"), *score_parts())
     nat = rolled_up_mean(per, ["category"], "national_avg_score")
-    out = lookup_join(per.withColumn("_mean", mean_of_parts()), nat, "category")
+    out = lookup_join(per.withColumn("_mean", mean_of_parts()), nat, "category",
+                      small=is_small(t, "dim_measure"))
     return out.select("region", "category", F.col("hospital_count").cast("long"),
                       F.col("measure_record_count").cast("long"),
                       F.col("_mean").alias("avg_score"), "national_avg_score",
