@@ -97,13 +97,30 @@ def nullify(df: DataFrame, exclude: tuple[str, ...] = (ORDER_COL,)) -> DataFrame
     ])
 
 
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+    """Give CPU-heavy parsing at least ``min_partitions`` tasks.
+
+    A source that arrives as a few files with one large row group each scans
+    as a few tasks, however many cores there are; it is spread round-robin
+    (the file order column is already taken, so order is kept). A source
+    that already splits into enough tasks is left as it is, with no shuffle.
+    """
+    if df.rdd.getNumPartitions() >= min_partitions:
+        return df
+    return df.repartition(min_partitions)
+
+
 def extract(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet",
-            ranks: dict[str, int] | None = None) -> dict[str, DataFrame]:
+            ranks: dict[str, int] | None = None,
+            min_partitions: int | None = None) -> dict[str, DataFrame]:
     """Read every named source: string columns, file order, normalised headers,
-    missing tokens as NULL. A missing path raises before any work runs."""
+    missing tokens as NULL. A missing path raises before any work runs.
+    With ``min_partitions``, sources that scan into fewer tasks are spread."""
     out = {}
     for name, path in paths.items():
         raw = read_raw(spark, path, fmt, rank=(ranks or {}).get(name, 0))
+        if min_partitions:
+            raw = spread(raw, min_partitions)
         out[name] = nullify(normalize_headers(raw))
     return out
 
