@@ -58,15 +58,15 @@ def measure_ranks() -> dict[str, int]:
 
 
 def extract_sources(spark: SparkSession, paths: Mapping[str, str],
-                    fmt: str = "parquet") -> dict[str, DataFrame]:
+                    fmt: str = "parquet", min_partitions: int | None = None) -> dict[str, DataFrame]:
     """Read the five raw sources. A missing source aborts before any work.
-    Sources that scan into fewer tasks than the cluster's default
-    parallelism are spread before parsing."""
+    With ``min_partitions``, sources that scan into fewer tasks are spread
+    before parsing (useful only for a few large single-row-group files; a
+    normally laid out input already splits into many tasks)."""
     missing = [t for t in RAW_TABLES if t not in paths]
     if missing:
         raise FileNotFoundError(f"raw sources not given: {missing}")
-    return extract(spark, dict(paths), fmt, ranks=measure_ranks(),
-                   min_partitions=spark.sparkContext.defaultParallelism)
+    return extract(spark, dict(paths), fmt, ranks=measure_ranks(), min_partitions=min_partitions)
 
 
 # ----------------------------------------------------------------------------
