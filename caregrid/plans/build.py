@@ -87,9 +87,10 @@ class WarehouseBuild:
         return self._get("dim_time", lambda: wh.time_dim(self.staged()))
 
     def checked(self) -> DataFrame:
-        """Staged rows with one flag per fact validation test."""
-        return self._get("checked_measures", lambda: wh.check_staged(
-            self.staged(), self.dim_hospital(), self.dim_measure()))
+        """Staged rows with one flag per fact validation test. Not written:
+        it is the written staging table plus two key lookups, cheaper to
+        recompute for each output than to copy."""
+        return wh.check_staged(self.staged(), self.dim_hospital(), self.dim_measure())
 
     def fact_hospital_measures(self) -> DataFrame:
         # Sorted within each file by facility and measure, so Parquet row
