@@ -121,6 +121,24 @@ def mean_of_parts(s: str = "_s", n: str = "_n") -> Column:
     return F.try_divide(F.col(s).cast("double"), F.col(n))
 
 
+def per_hospital_parts(f: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Facts reduced to one row per hospital and ``keys``: row count and the
+    exact score sum and count. Partial aggregation absorbs a hospital with a
+    very large share of the facts, so the joins to hospital attributes that
+    follow move one row per hospital, never a hot key."""
+    return f.groupBy("facility_id", *keys).agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("score").alias("_s"), F.count("score").alias("_n"))
+
+
+def rollup_parts(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per-hospital parts rolled up to ``by``: distinct hospitals (each
+    appears once per key), fact rows, and the exact sum and count."""
+    return parts.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("hospital_count"),
+        F.sum("_rows").alias("measure_record_count"),
+        F.sum("_s").alias("_s"), F.sum("_n").alias("_n"))
+
+
 def rolled_up_mean(parts: DataFrame, by: Sequence[str], alias: str) -> DataFrame:
     """Mean over all facts behind ``parts`` (per ``by``), from the partial
     sums and counts: exact, and computed from the already aggregated rows."""
@@ -163,10 +181,8 @@ def top_bottom_hospitals_by_state(t: Tables, n: int = 5) -> DataFrame:
 def er_wait_by_region(t: Tables, terms: Sequence[str] = ER_TERMS) -> DataFrame:
     """Each region's mean emergency-care score against the national mean of
     the same facts (a mean over fact rows, not over regions)."""
-    er = with_region(with_state(er_facts(t, terms), t), t)
-    regional = er.groupBy("region").agg(
-        F.count_distinct("facility_id").alias("hospital_count"),
-        F.count(F.lit(1)).alias("measure_record_count"), *score_parts())
+    parts = with_region(with_state(per_hospital_parts(er_facts(t, terms)), t), t)
+    regional = rollup_parts(parts, ["region"])
     national = one_row(rolled_up_mean(regional, [], "_national"))
     return regional.withColumn("_mean", mean_of_parts()).crossJoin(national).select(
         "region",
@@ -180,10 +196,7 @@ def er_wait_by_region(t: Tables, terms: Sequence[str] = ER_TERMS) -> DataFrame:
 
 def er_wait_by_state(t: Tables, terms: Sequence[str] = ER_TERMS) -> DataFrame:
     """Each state's mean emergency-care score against the national mean."""
-    er = with_state(er_facts(t, terms), t)
-    by_state = er.groupBy("state").agg(
-        F.count_distinct("facility_id").alias("hospital_count"),
-        F.count(F.lit(1)).alias("measure_record_count"), *score_parts())
+    by_state = rollup_parts(with_state(per_hospital_parts(er_facts(t, terms)), t), ["state"])
     national = one_row(rolled_up_mean(by_state, [], "_national"))
     by_state = by_state.withColumn("_mean", mean_of_parts())
     return with_region(by_state.crossJoin(national), t, "left").select(
@@ -247,8 +260,8 @@ def yoy_score_change_by_state(t: Tables) -> DataFrame:
     """Each state's mean score per start year and its change from the
     state's previous year with facts (gaps bridged). All scores are
     averaged together whatever their unit."""
-    f = with_year(with_state(facts(t), t))
-    per = f.groupBy("state", "year").agg(*score_stats())
+    parts = with_state(per_hospital_parts(with_year(facts(t)), ["year"]), t)
+    per = rollup_parts(parts, ["state", "year"]).withColumn("_mean", mean_of_parts())
     per = with_prior(per, ["state"], "year", {"_mean": "_prior"})
     return per.select("state", "year", F.col("measure_record_count").cast("long"),
                       *_yoy(per, ["state"], "avg_quality_score",
@@ -331,10 +344,9 @@ def state_quality_summary(t: Tables) -> DataFrame:
 def state_category_rank(t: Tables) -> DataFrame:
     """States ranked within each measure category by rounded mean score,
     highest first, ties sharing a rank."""
-    f = with_category(with_state(facts(t), t), t)
-    per = f.groupBy("category", "state").agg(
-        F.count_distinct("facility_id").alias("hospital_count"), *score_stats())
-    per = per.withColumn("avg_score", round2(F.col("_mean")))
+    parts = with_state(per_hospital_parts(with_category(facts(t), t), ["category"]), t)
+    per = rollup_parts(parts, ["category", "state"])
+    per = per.withColumn("avg_score", round2(mean_of_parts()))
     w = Window.partitionBy("category").orderBy(F.col("avg_score").desc())
     return per.select("category", "state", F.col("hospital_count").cast("long"),
                       F.col("measure_record_count").cast("long"), "avg_score",
@@ -576,9 +588,8 @@ def sliced_overview(t: Tables, regions: Sequence[str] | None = ("South",),
 def state_benchmark_flags(t: Tables) -> DataFrame:
     """Per state and category, the mean score against the national category
     mean (rolled up from the same partial sums), flagged Above, At or Below."""
-    f = with_category(with_state(facts(t), t), t)
-    per = f.groupBy("state", "category").agg(
-        F.count(F.lit(1)).alias("measure_record_count"), *score_parts())
+    parts = with_state(per_hospital_parts(with_category(facts(t), t), ["category"]), t)
+    per = rollup_parts(parts, ["state", "category"])
     nat = rolled_up_mean(per, ["category"], "national_avg_score")
     out = lookup_join(per.withColumn("_mean", mean_of_parts()), nat, "category",
                       small=is_small(t, "dim_measure"))
@@ -591,10 +602,8 @@ def state_benchmark_flags(t: Tables) -> DataFrame:
 def region_category_scores(t: Tables) -> DataFrame:
     """Per region and category, the mean score against the national category
     mean (unrounded; national figures roll up from the regional sums)."""
-    f = with_category(with_region(with_state(facts(t), t), t), t)
-    per = f.groupBy("region", "category").agg(
-        F.count_distinct("facility_id").alias("hospital_count"),
-        F.count(F.lit(1)).alias("measure_record_count"), *score_parts())
+    parts = per_hospital_parts(with_category(facts(t), t), ["category"])
+    per = rollup_parts(with_region(with_state(parts, t), t), ["region", "category"])
     nat = rolled_up_mean(per, ["category"], "national_avg_score")
     out = lookup_join(per.withColumn("_mean", mean_of_parts()), nat, "category",
                       small=is_small(t, "dim_measure"))
