@@ -247,8 +247,7 @@ def readmission_vs_experience(t: Tables, limit: int = 100) -> DataFrame:
     ).orderBy(F.col("_r").desc(), F.col("_e").asc(), "facility_id").drop("_r", "_e")
 
 
-def _yoy(df: DataFrame, keys: Sequence[str], mean_name: str, prior_name: str,
-         change_name: str) -> list[Column]:
+def _yoy(mean_name: str, prior_name: str, change_name: str) -> list[Column]:
     return [
         round2(F.col("_mean")).alias(mean_name),
         round2(F.col("_prior")).alias(prior_name),
@@ -264,7 +263,7 @@ def yoy_score_change_by_state(t: Tables) -> DataFrame:
     per = rollup_parts(parts, ["state", "year"]).withColumn("_mean", mean_of_parts())
     per = with_prior(per, ["state"], "year", {"_mean": "_prior"})
     return per.select("state", "year", F.col("measure_record_count").cast("long"),
-                      *_yoy(per, ["state"], "avg_quality_score",
+                      *_yoy("avg_quality_score",
                             "prior_year_avg_quality_score", "yoy_change"))
 
 
@@ -280,7 +279,7 @@ def yoy_score_change_by_measure(t: Tables) -> DataFrame:
     return per.select(
         "measure_id", "year", "measure_name", "category",
         F.col("measure_record_count").cast("long"), F.col("hospital_count").cast("long"),
-        *_yoy(per, ["measure_id"], "avg_score", "prior_year_avg_score", "yoy_change"))
+        *_yoy("avg_score", "prior_year_avg_score", "yoy_change"))
 
 
 def hospital_yoy_composite(t: Tables) -> DataFrame:
@@ -289,7 +288,7 @@ def hospital_yoy_composite(t: Tables) -> DataFrame:
     per = with_year(facts(t)).groupBy("facility_id", "year").agg(*score_stats())
     per = with_prior(per, ["facility_id"], "year", {"_mean": "_prior"})
     return per.select("facility_id", "year", F.col("measure_record_count").cast("long"),
-                      *_yoy(per, ["facility_id"], "composite_score", "prior_composite_score",
+                      *_yoy("composite_score", "prior_composite_score",
                             "composite_change"))
 
 

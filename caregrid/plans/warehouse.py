@@ -126,11 +126,6 @@ def hospital_dim(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 # ----------------------------------------------------------------------------
 # Measures
 # ----------------------------------------------------------------------------
-def measure_resolutions(sources: Mapping[str, DataFrame]) -> dict[str, Resolution]:
-    return {s.table: resolve_columns(sources[s.table].columns, MEASURE_TARGETS)
-            for s in MEASURE_SOURCES}
-
-
 def stage_measures(sources: Mapping[str, DataFrame]) -> DataFrame:
     """One typed long table of all usable measure sources, tagged with source
     and category, keeping every row and the file order column.

@@ -124,6 +124,3 @@ def extract(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet",
         out[name] = nullify(normalize_headers(raw))
     return out
 
-
-def order_col() -> Column:
-    return F.col(ORDER_COL)
