@@ -185,3 +185,36 @@ def test_dashboard_metrics_match_sliced_overview(golden):
     assert row.national_avg_measure_score == sliced.national_avg_measure_score == 120.0
     assert row.benchmark_flag == sliced.benchmark_flag == "Below"
     assert row.avg_er_wait_score == 75.0
+
+
+def test_reject_csv_doubles_quotes_and_keeps_padding(spark, golden):
+    from caregrid.plans.refresh import write_rejects
+    from pyspark.sql import functions as F
+    out = os.path.join(tempfile.mkdtemp(prefix="rejects-"), "rejected_dim_hospital")
+    padded = golden.rejected_hospitals().withColumn(
+        "address", F.when(F.col("facility_id") == "400001", F.lit("  6 Main St  "))
+        .otherwise(F.col("address")))
+    write_rejects(padded, out)
+    text = "".join(open(os.path.join(out, f), encoding="utf-8").read()
+                   for f in sorted(os.listdir(out)) if f.endswith(".csv"))
+    assert '"Epsilon ""East"""' in text
+    assert "  6 Main St  " in text
+    assert text.splitlines()[0].startswith("facility_id,name,address")
+
+
+def test_measure_source_without_required_column_is_skipped(spark):
+    from caregrid.plans.warehouse import stage_measures
+    from pyspark.sql import functions as F
+    # Made-up sources: only the complications file has a score column.
+    cols = "facility_id string, measure_id string, measure_name string, start_date string, end_date string"
+    row = [("010001", "X1", "Falls", "01/01/2023", "12/31/2023")]
+    order = F.struct(F.lit(0).alias("source"), F.lit("f").alias("file"),
+                     F.lit(0).cast("long").alias("block"), F.lit(0).cast("long").alias("row"))
+    base = spark.createDataFrame(row, cols).withColumn("_ord", order)
+    sources = {t: base for t in ("timely_effective_care", "patient_survey", "unplanned_visits")}
+    sources["complications_deaths"] = base.withColumn("score", F.lit("4"))
+    staged = stage_measures(sources).collect()
+    assert [(r.source_file, r.measure_id) for r in staged] == [("complications", "X1")]
+    sources["complications_deaths"] = base
+    with pytest.raises(ValueError, match="no usable measure source"):
+        stage_measures(sources)
