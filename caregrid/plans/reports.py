@@ -378,12 +378,17 @@ def measure_outlier_hospitals(t: Tables, threshold: float = 3.0) -> DataFrame:
 # ----------------------------------------------------------------------------
 def national_overview(t: Tables, terms: Sequence[str] = ER_TERMS) -> DataFrame:
     """One headline row: hospitals, mean rating (one vote per hospital), mean
-    emergency-care score and fact count."""
+    emergency-care score and fact count. The facts are read once: emergency
+    measures are flagged by a join to the (small) matching measure list."""
     h = hospitals(t).agg(F.count(F.lit(1)).alias("total_hospitals"),
                          F.avg("overall_rating").alias("avg_overall_rating"))
-    er = er_facts(t, terms).agg(exact_mean(F.col("score")).alias("avg_er_wait_score"))
-    n = facts(t).agg(F.count(F.lit(1)).alias("total_measure_records"))
-    return h.crossJoin(one_row(er)).crossJoin(one_row(n)).select(
+    er = match_measures(t["dim_measure"], ER_CATEGORY, terms).select(
+        "measure_id", F.lit(True).alias("_er"))
+    flagged = lookup_join(facts(t), er, "measure_id", "left", small=is_small(t, "dim_measure"))
+    f = flagged.agg(
+        exact_mean(F.when(F.col("_er").isNotNull(), F.col("score"))).alias("avg_er_wait_score"),
+        F.count(F.lit(1)).alias("total_measure_records"))
+    return h.crossJoin(one_row(f)).select(
         F.col("total_hospitals").cast("long"), F.col("avg_overall_rating").cast("double"),
         F.col("avg_er_wait_score").cast("double"), F.col("total_measure_records").cast("long"))
 
@@ -570,15 +575,18 @@ def sliced_overview(t: Tables, regions: Sequence[str] | None = ("South",),
         m = m.filter(F.col("category").isin(list(categories)))
     mf = lookup_join(facts(t), m.select("measure_id"), "measure_id", "left_semi",
                      small=is_small(t, "dim_measure"))
-    sliced = lookup_join(mf, h.select("facility_id"), "facility_id", "left_semi",
-                         small=is_small(t, "dim_hospital"))
+    # One pass over the measure-filtered facts: sliced hospitals are flagged
+    # by a join to their ids, and the national figure ignores the flag.
+    flagged = lookup_join(mf, h.select("facility_id", F.lit(True).alias("_in")), "facility_id",
+                          "left", small=is_small(t, "dim_hospital"))
+    in_slice = F.col("_in").isNotNull()
     head = h.agg(F.count(F.lit(1)).cast("long").alias("total_hospitals"),
                  F.avg("overall_rating").cast("double").alias("avg_overall_rating"))
-    sf = sliced.agg(F.count(F.lit(1)).cast("long").alias("total_measure_records"),
-                    exact_mean(F.col("score")).alias("avg_measure_score"))
-    nat = mf.agg(exact_mean(F.col("score")).alias("national_avg_measure_score"))
+    sf = flagged.agg(F.count_if(in_slice).cast("long").alias("total_measure_records"),
+                     exact_mean(F.when(in_slice, F.col("score"))).alias("avg_measure_score"),
+                     exact_mean(F.col("score")).alias("national_avg_measure_score"))
     diff = F.col("avg_measure_score") - F.col("national_avg_measure_score")
-    return head.crossJoin(one_row(sf)).crossJoin(one_row(nat)).select(
+    return head.crossJoin(one_row(sf)).select(
         "total_hospitals", "avg_overall_rating", "total_measure_records", "avg_measure_score",
         "national_avg_measure_score", diff.alias("difference"),
         benchmark_flag(diff).alias("benchmark_flag"))
