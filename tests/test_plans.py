@@ -52,3 +52,20 @@ def test_drill_through_filter_reaches_the_scan(tables):
     text = plan(reports.hospital_summary(tables, ids=["0100000129"]))
     assert "PushedFilters: [IsNotNull(facility_id), In(facility_id, [0100000129])" in text or \
         "EqualTo(facility_id,0100000129)" in text
+
+
+def test_lookup_join_broadcasts_only_proven_small_sides(spark, tables):
+    from caregrid.operators.joins import has_at_most, lookup_join
+    facts = tables["fact_hospital_measures"]
+    measures = tables["dim_measure"].select("measure_id", "category")
+    assert has_at_most(measures, 1000) and not has_at_most(measures, 3)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = plan(lookup_join(facts, measures, "measure_id", max_rows=1000))
+        large = plan(lookup_join(facts, measures, "measure_id", max_rows=3))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in small
+    assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
