@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -44,19 +45,27 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(out)
 
 
-def sorted_groups(frames: Iterable[pd.DataFrame], keys: Sequence[str]) -> Iterator[pd.DataFrame]:
-    """The groups of two rows or more with equal ``keys`` in frames that come
-    sorted by them. Holds one frame and one group at a time."""
-    held = None
-    for frame in frames:
-        frame = frame if held is None else pd.concat([held, frame], ignore_index=True)
-        if not len(frame):
-            continue
-        values = frame[list(keys)].to_numpy()
-        starts = np.flatnonzero(np.r_[True, (values[1:] != values[:-1]).any(axis=1)])
-        for start, end in zip(starts[:-1], starts[1:]):
-            if end - start > 1:
-                yield frame.iloc[start:end]
-        held = frame.iloc[starts[-1]:]
-    if held is not None and len(held) > 1:
-        yield held
+def map_groups(work: Callable[[dict], dict | None], keys: Sequence[str]) -> Callable:
+    """A function for ``mapInPandas`` over frames sorted by ``keys``. It hands
+    every group of two rows or more to ``work`` as arrays by column name, and
+    puts together what comes back. Holds one frame and one group at a time."""
+    def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for frame in chain(frames, [None]):
+            last = frame is None
+            if held is not None:
+                frame = held if last else pd.concat([held, frame], ignore_index=True)
+            if frame is None or not len(frame):
+                continue
+            columns = {c: frame[c].to_numpy() for c in frame}
+            values = frame[list(keys)].to_numpy()
+            edges = np.flatnonzero(np.r_[True, (values[1:] != values[:-1]).any(axis=1), True])
+            # The last group may go on in the next frame.
+            ends = edges if last else edges[:-1]
+            groups = ({c: v[a:b] for c, v in columns.items()} for a, b in pairwise(ends) if b - a > 1)
+            found = [r for r in map(work, groups) if r is not None]
+            if found:
+                yield pd.DataFrame({c: np.concatenate([r[c] for r in found]) for c in found[0]})
+            held = frame.iloc[edges[-2]:]
+
+    return run

@@ -24,12 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregrid.llm.components import connected_components
-from caregrid.llm.hashing import blank_words, mix, sorted_groups, windows, word_hashes
+from caregrid.llm.hashing import blank_words, map_groups, mix, windows, word_hashes
 from caregrid.session import scratch_path
 
 WIDTH = 5
 TOKENS = 64
-SMALL = 256
+SMALL = 1024  # buckets of more texts are split
+BLOCK = 256  # texts that are compared at once
 DEPTH = 4
 SALTS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64))
 BUCKET = ["node", "low", "high"]
@@ -87,32 +88,33 @@ def next_nodes(nodes: np.ndarray, tokens: np.ndarray, threshold: float) -> tuple
 
 
 
-def pairs_to_compare(group: pd.DataFrame, threshold: float) -> np.ndarray:
+def pairs_to_compare(group: dict, threshold: float) -> np.ndarray:
     """Which rows of a bucket to compare: their signatures agree well enough,
     and they have not met in an earlier bucket. A pair at the threshold has
     less than 1 chance in 5,000 of agreeing too little."""
-    tokens = tokens_of(group["signature"])
-    alike = np.zeros((len(group),) * 2, np.uint8)
-    for column in tokens.T:
-        alike += column[:, None] == column
+    tokens, n = tokens_of(group["signature"]), len(group["node"])
+    if n <= 64:
+        alike = (tokens[:, None] == tokens).sum(axis=2)
+    else:
+        alike = np.zeros((n, n), np.uint8)
+        for column in tokens.T:
+            alike += column[:, None] == column
     slack = 4 * math.sqrt(threshold * (1 - threshold) / TOKENS)
     pairs = np.triu(alike >= (threshold - slack) * TOKENS, 1)
-    low, high = group["low"].iloc[0], group["high"].iloc[0]
-    if low != high:
-        block = group["block"].to_numpy()
-        pairs &= block[:, None] != block
+    if group["low"][0] != group["high"][0]:
+        pairs &= group["block"][:, None] != group["block"]
     if pairs.any():
-        met = np.concatenate(group["nodes"].to_numpy())
-        row = np.repeat(np.arange(len(group)), group["nodes"].map(len))
-        earlier = met < group["node"].iloc[0]
+        met = np.concatenate(group["nodes"])
+        row = np.repeat(np.arange(n), [len(x) for x in group["nodes"]])
+        earlier = met < group["node"][0]
         values, at = np.unique(met[earlier], return_inverse=True)
-        seen = np.zeros((len(group), len(values)), np.float32)
+        seen = np.zeros((n, len(values)), np.float32)
         seen[row[earlier], at] = 1
         pairs &= seen @ seen.T == 0
     return pairs
 
 
-def compare_texts(group: pd.DataFrame, pairs: np.ndarray, threshold: float) -> np.ndarray:
+def compare_texts(group: dict, pairs: np.ndarray, threshold: float) -> np.ndarray:
     """Those of ``pairs`` whose sets have the wanted Jaccard similarity."""
     sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
     sizes = np.array([len(s) for s in sets])
@@ -128,20 +130,19 @@ def compare_texts(group: pd.DataFrame, pairs: np.ndarray, threshold: float) -> n
     return linked
 
 
-def report_links(group: pd.DataFrame, linked: np.ndarray) -> pd.DataFrame:
+def report_links(keys: np.ndarray, linked: np.ndarray) -> dict:
     """Links per text, and for each text one neighbour that ties it to the
     others it is linked with here."""
     both = linked | linked.T
     count = both.sum(axis=1)
-    root = np.arange(len(group))
+    root = np.arange(len(keys))
     while True:  # the smallest row number spreads along the links
-        least = np.minimum(root, np.where(both, root, len(group)).min(axis=1))
+        least = np.minimum(root, np.where(both, root, len(keys)).min(axis=1))
         if (least == root).all():
             break
         root = least
     rows = np.flatnonzero(count)
-    keys = group["key"].to_numpy()
-    return pd.DataFrame({"key": keys[rows], "links": count[rows].astype(np.int64), "root": keys[root[rows]]})
+    return {"key": keys[rows], "links": count[rows].astype(np.int64), "root": keys[root[rows]]}
 
 
 def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
@@ -195,7 +196,7 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999
         at = split.select("node", "key").join(texts, "key").mapInPandas(further_steps, "node long, key string")
 
     nodes = ended.groupBy("key").agg(F.collect_list("node").alias("nodes"))
-    blocks = F.ceil(F.col("size") / SMALL)
+    blocks = F.ceil(F.col("size") / BLOCK)
     block = F.pmod(F.xxhash64("key", "node"), blocks)
     buckets = (ended.withColumn("block", block)
                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
@@ -203,24 +204,24 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999
                        "block", "key"))
     signed = texts.join(nodes, "key")
 
-    def candidates(frames):
-        for group in sorted_groups(frames, BUCKET):
-            pairs = pairs_to_compare(group, threshold)
-            if pairs.any():
-                yield group.loc[pairs.any(axis=0) | pairs.any(axis=1), [*BUCKET, "block", "key"]]
+    def candidates(group):
+        pairs = pairs_to_compare(group, threshold)
+        if pairs.any():
+            rows = np.flatnonzero(pairs.any(axis=0) | pairs.any(axis=1))
+            return {c: group[c][rows] for c in (*BUCKET, "block", "key")}
 
-    def verified(frames):
-        for group in sorted_groups(frames, BUCKET):
-            group = group.drop_duplicates("key")
-            linked = compare_texts(group, pairs_to_compare(group, threshold), threshold)
-            if linked.any():
-                yield report_links(group, linked)
+    def verified(group):
+        first = np.unique(group["key"], return_index=True)[1]
+        group = {c: v[first] for c, v in group.items()}
+        linked = compare_texts(group, pairs_to_compare(group, threshold), threshold)
+        if linked.any():
+            return report_links(group["key"], linked)
 
     def by_bucket(df: DataFrame) -> DataFrame:
         return df.repartition(*BUCKET).sortWithinPartitions(*BUCKET)
 
     close = written(by_bucket(buckets.join(signed, "key")).mapInPandas(
-        candidates, "node long, low long, high long, block long, key string"), "close")
+        map_groups(candidates, BUCKET), "node long, low long, high long, block long, key string"), "close")
 
     # Only texts with a candidate partner send their whole sets.
     def with_shingles(frames):
@@ -232,7 +233,7 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999
     sets = (docs.filter("text IS NOT NULL").join(owners.select("doc_id").distinct(), "doc_id", "left_semi")
             .select("text").mapInPandas(with_shingles, "key string, shingles binary"))
     links = written(by_bucket(close.join(signed, "key").join(sets, "key")).mapInPandas(
-        verified, "key string, links long, root string"), "links")
+        map_groups(verified, BUCKET), "key string, links long, root string"), "links")
 
     roots = connected_components(links.filter("key != root").select(F.col("key").alias("a"), F.col("root").alias("b")).distinct())
     copies = sketches.groupBy("key").agg(F.min("doc_id").alias("copy_id"))
