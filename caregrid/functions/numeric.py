@@ -11,10 +11,16 @@ def exact_mean(col: Column) -> Column:
 
     Summing decimals is exact, so the result does not depend on how rows are
     split across tasks (a double ``avg`` can differ in the last bit between
-    runs with different partitioning). NULLs are ignored; an empty group gives
-    NULL.
+    runs with different partitioning), and dividing them keeps equal means
+    equal. NULLs are ignored; an empty group gives NULL.
     """
-    return F.try_divide(F.sum(col).cast("double"), F.count(col))
+    return F.try_divide(F.sum(col), F.count(col)).cast("double")
+
+
+def varies(col: Column | str) -> Column:
+    """Aggregate: whether a group holds two different values. A variance in
+    doubles can be above 0 for equal ones."""
+    return F.coalesce(F.min(col) < F.max(col), F.lit(False))
 
 
 def round2(col: Column) -> Column:

@@ -40,10 +40,3 @@ def conformed(resolution: Resolution, target: str) -> Column:
     if source is None:
         return F.lit(None).cast("string").alias(target)
     return F.col(f"`{source}`").alias(target)
-
-
-def conform(df: DataFrame, targets, keep: Sequence[str] = ()) -> tuple[DataFrame, Resolution]:
-    """Project ``df`` onto the target names, plus any ``keep`` columns."""
-    res = resolve_columns(df.columns, targets)
-    cols = [conformed(res, t.name) for t in targets] + [F.col(k) for k in keep]
-    return df.select(cols), res

@@ -51,9 +51,11 @@ def duplicate_rows(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
 
 def orphan_rows(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str,
                 name: str) -> DataFrame:
-    """Non-NULL child values that have no parent row."""
+    """Non-NULL child values that have no parent row. Child rows are counted
+    per value first, so the join sees each value once."""
     keys = parent.select(F.col(parent_col).alias("_k")).distinct()
-    orphans = child.filter(F.col(child_col).isNotNull()).join(
+    used = child.filter(F.col(child_col).isNotNull()).groupBy(child_col).agg(F.count(F.lit(1)).alias("_n"))
+    orphans = used.join(
         keys, F.col(child_col) == F.col("_k"), "left_anti")
-    return orphans.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
+    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations")).select(
         F.lit(name).alias("rule"), "violations")

@@ -12,35 +12,68 @@ every query that reads it.
 from __future__ import annotations
 
 import threading
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from caregrid.plans import warehouse as wh
-from caregrid.plans.schema import HOSPITAL_SOURCE, STAGED_COLUMNS
+from caregrid.plans.schema import HOSPITAL_SOURCE, RAW_TABLES, STAGED_COLUMNS, WAREHOUSE_TABLES
 from caregrid.session import scratch_path
-from caregrid.sources.raw import ORDER_COL
+from caregrid.sources.raw import extract
 
+TABLE_NAMES = tuple(spec.name for spec in WAREHOUSE_TABLES)
 
-class WarehouseTables(dict):
-    """The five warehouse tables by name, with the exact row count of each
-    (recorded while it was written), so joins can prove a side is small
-    without another pass over it."""
 
-    def __init__(self, tables: Mapping[str, DataFrame], rows: Mapping[str, int]):
-        super().__init__(tables)
-        self.rows = dict(rows)
+class WarehouseTables(Mapping):
+    """The five warehouse tables by name, each built when first asked for.
+    ``rows`` has the exact row count of those built so far (recorded while
+    they were written), so joins can prove a side is small."""
+
+    def __init__(self, build: "WarehouseBuild"):
+        self.build = build
+        self.rows = build.rows
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in TABLE_NAMES:
+            raise KeyError(name)
+        return getattr(self.build, name)()
+
+    def __iter__(self):
+        return iter(TABLE_NAMES)
+
+    def __len__(self) -> int:
+        return len(TABLE_NAMES)
+
+
+class RawSources(Mapping):
+    """The raw sources by name, each opened when first asked for."""
+
+    def __init__(self, spark: SparkSession, paths: Mapping[str, str], fmt: str, multiline: bool):
+        self.spark, self.paths, self.fmt, self.multiline = spark, dict(paths), fmt, multiline
+        self._open: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._open:
+            self._open.update(extract(self.spark, {name: self.paths[name]}, self.fmt, ranks=wh.measure_ranks(),
+                                      multiline=self.multiline))
+        return self._open[name]
+
+    def __iter__(self):
+        return iter(self.paths)
+
+    def __len__(self) -> int:
+        return len(self.paths)
 
 
 class WarehouseBuild:
     """Lazily built warehouse tables for one set of raw sources."""
 
     def __init__(self, spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet",
-                 root: str | None = None):
+                 root: str | None = None, multiline: bool = True):
         self.spark = spark
         self.paths = dict(paths)
-        self.sources = wh.extract_sources(spark, self.paths, fmt)
+        self.sources = RawSources(spark, self.paths, fmt, multiline)
         self.root = root or scratch_path(spark, "build")
         self._tables: dict[str, DataFrame] = {}
         self.rows: dict[str, int] = {}
@@ -96,44 +129,46 @@ class WarehouseBuild:
         # Sorted within each file by facility and measure, so Parquet row
         # group statistics let lookups of a few hospitals skip most data.
         return self._get("fact_hospital_measures",
-                         lambda: wh.with_fact_id(wh.fact_table(self.checked())[0])
+                         lambda: wh.with_fact_id(wh.fact_rows(self.staged(), self.dim_hospital(), self.dim_measure()))
                          .sortWithinPartitions("facility_id", "measure_id"))
 
     def rejected_facts(self) -> DataFrame:
-        return self._get("rejected_facts", lambda: wh.fact_table(self.checked())[1])
+        return self._get("rejected_facts", lambda: wh.rejected_rows(self.checked()))
 
     def tables(self) -> WarehouseTables:
-        """The five warehouse tables by name, with their row counts."""
-        tables = {
-            "dim_geography": self.dim_geography(),
-            "dim_hospital": self.dim_hospital(),
-            "dim_measure": self.dim_measure(),
-            "dim_time": self.dim_time(),
-            "fact_hospital_measures": self.fact_hospital_measures(),
-        }
-        return WarehouseTables(tables, {k: self.rows[k] for k in tables})
-
-
-_BUILDS: dict[tuple[str, str], WarehouseBuild] = {}
-_BUILDS_LOCK = threading.Lock()
+        """The five warehouse tables by name, built as they are asked for."""
+        return WarehouseTables(self)
 
+    def check_headers(self) -> None:
+        """Open every source and resolve its columns, so that a missing source
+        or column stops a job before it writes anything."""
+        missing = [t for t in RAW_TABLES if t not in self.paths]
+        if missing:
+            raise FileNotFoundError(f"raw sources not given: {missing}")
+        wh.resolve_hospital_columns(self.sources[HOSPITAL_SOURCE])
+        wh.stage_measures(self.sources)
 
-def build_for(spark: SparkSession, source_dir: str) -> WarehouseBuild:
-    """The session's build over the raw sources in ``source_dir``.
 
-    Raw inputs are treated as immutable for the life of a session; call
-    :func:`forget_builds` after replacing them.
-    """
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
-    with _BUILDS_LOCK:
-        if key not in _BUILDS:
-            _BUILDS[key] = WarehouseBuild(spark, wh.raw_paths(source_dir))
-        return _BUILDS[key]
+_BUILDS: dict[tuple, WarehouseBuild] = {}
+_BUILDS_LOCK = threading.Lock()
 
 
-def forget_builds() -> None:
-    with _BUILDS_LOCK:
-        _BUILDS.clear()
+def input_state(spark: SparkSession, paths: Iterable[str]) -> tuple:
+    """Size and time of change of each input (0 for a missing one)."""
+    state = []
+    for path in paths:
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+        state.append(tuple((f.getLen(), f.getModificationTime()) for f in found or ()))
+    return tuple(state)
 
 
-__all__ = ["WarehouseBuild", "WarehouseTables", "build_for", "forget_builds", "ORDER_COL"]
+def build_for(spark: SparkSession, source_dir: str) -> WarehouseBuild:
+    """The session's build over the raw sources in ``source_dir``. Replacing
+    a source starts a new build."""
+    paths = wh.raw_paths(source_dir)
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), input_state(spark, paths.values()))
+    with _BUILDS_LOCK:
+        if key not in _BUILDS:
+            _BUILDS[key] = WarehouseBuild(spark, paths)
+        return _BUILDS[key]

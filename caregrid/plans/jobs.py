@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caregrid.plans import etl_reports, metrics, reports
 from caregrid.plans.build import build_for
+from caregrid.plans.refresh import write_rejects
 from caregrid.plans.warehouse import raw_paths
+from caregrid.session import scratch_path
 
 
 def _tables(spark: SparkSession, source_dir: str):
@@ -24,7 +26,11 @@ def dim_hospital(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rejected_hospitals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_for(spark, source_dir).rejected_hospitals()
+    """Rejected hospital rows, also written as a new headed CSV folder under
+    the shared folder on every call."""
+    rejected = build_for(spark, source_dir).rejected_hospitals()
+    write_rejects(rejected, scratch_path(spark, "rejects/rejected_dim_hospital"))
+    return rejected
 
 
 def staged_measures(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -44,7 +50,10 @@ def fact_hospital_measures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rejected_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_for(spark, source_dir).rejected_facts()
+    """Rejected measure rows, written like :func:`rejected_hospitals`."""
+    rejected = build_for(spark, source_dir).rejected_facts()
+    write_rejects(rejected, scratch_path(spark, "rejects/rejected_fact_hospital_measures"))
+    return rejected
 
 
 def source_column_mapping(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caregrid.functions.numeric import benchmark_flag, exact_mean, round2
+from caregrid.functions.numeric import benchmark_flag, exact_mean, round2, varies
 from caregrid.operators.analytics import (
     competition_rank,
     percent_rank_from_counts,
@@ -65,8 +65,9 @@ def with_year(df: DataFrame) -> DataFrame:
 def is_small(t: Tables, name: str, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """Whether warehouse table ``name`` has at most ``max_rows`` rows: from
     the count recorded when it was written, else by a bounded count."""
+    table = t[name]
     rows = getattr(t, "rows", {}).get(name)
-    return rows <= max_rows if rows is not None else has_at_most(t[name], max_rows)
+    return rows <= max_rows if rows is not None else has_at_most(table, max_rows)
 
 
 def with_category(fact: DataFrame, t: Tables) -> DataFrame:
@@ -364,7 +365,8 @@ def measure_outlier_hospitals(t: Tables, threshold: float = 3.0) -> DataFrame:
     means (each hospital counted once)."""
     hm = hospital_measure_means(t)
     stats = hm.groupBy("measure_id").agg(F.avg("hospital_mean").alias("measure_mean"),
-                                         F.stddev_pop("hospital_mean").alias("measure_sd"))
+                                         F.when(varies("hospital_mean"), F.stddev_pop("hospital_mean"))
+                                         .otherwise(0.0).alias("measure_sd"))
     z = (F.col("hospital_mean") - F.col("measure_mean")) / F.col("measure_sd")
     return (lookup_join(hm, stats, "measure_id", small=is_small(t, "dim_measure"))
             .filter(F.col("measure_sd") > 0)
@@ -421,12 +423,6 @@ def rating_distribution(t: Tables) -> DataFrame:
         (F.col("hospital_count") / F.col("_total")).cast("double").alias("share"))
 
 
-def category_national_means(t: Tables) -> DataFrame:
-    """Mean score over all facts of each measure category."""
-    return with_category(facts(t), t).groupBy("category").agg(
-        exact_mean(F.col("score")).alias("national_avg_score"))
-
-
 def comparison_matrix(t: Tables) -> DataFrame:
     """Hospital x category mean scores against the national category mean,
     flagged Above, At or Below (measure direction ignored). The national
@@ -636,7 +632,7 @@ def measure_coverage(t: Tables) -> DataFrame:
 
 def hospitals_without_facts(t: Tables) -> DataFrame:
     """Published hospitals with no fact at all."""
-    reporting = facts(t).select("facility_id")
+    reporting = facts(t).select("facility_id").distinct()
     return hospitals(t).join(reporting, "facility_id", "left_anti").select(
         "facility_id", "name", "state", "type", "overall_rating")
 

@@ -42,7 +42,7 @@ from caregrid.plans.schema import (
     STAGED_COLUMNS,
     STATE_CODES,
 )
-from caregrid.sources.raw import ORDER_COL, extract
+from caregrid.sources.raw import ORDER_COL
 
 log = logging.getLogger(__name__)
 
@@ -57,18 +57,6 @@ def measure_ranks() -> dict[str, int]:
     return {s.table: i for i, s in enumerate(MEASURE_SOURCES)}
 
 
-def extract_sources(spark: SparkSession, paths: Mapping[str, str],
-                    fmt: str = "parquet", min_partitions: int | None = None) -> dict[str, DataFrame]:
-    """Read the five raw sources. A missing source aborts before any work.
-    With ``min_partitions``, sources that scan into fewer tasks are spread
-    before parsing (useful only for a few large single-row-group files; a
-    normally laid out input already splits into many tasks)."""
-    missing = [t for t in RAW_TABLES if t not in paths]
-    if missing:
-        raise FileNotFoundError(f"raw sources not given: {missing}")
-    return extract(spark, dict(paths), fmt, ranks=measure_ranks(), min_partitions=min_partitions)
-
-
 # ----------------------------------------------------------------------------
 # Geography
 # ----------------------------------------------------------------------------
@@ -227,22 +215,30 @@ def fact_is_invalid():
     return flag
 
 
-def fact_table(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(fact rows without ids, rejected rows) from :func:`check_staged`.
+def fact_rows(staged: DataFrame, hospitals: DataFrame, measures: DataFrame) -> DataFrame:
+    """Fact rows without ids: the first valid row per (facility, measure,
+    start, end) in source-then-file order, NULL end dates counting as equal.
 
-    Rejects first; then the first valid row per (facility, measure, start,
-    end) in source-then-file order, NULL end dates counting as equal.
-    Duplicates are dropped silently, not rejected.
+    Whether the dimensions know a row is the same for all rows of a key, so
+    rows are reduced to one per key first. That spreads a facility with very
+    many rows over tasks and leaves fewer rows to look up.
     """
-    valid, rejected = split_valid(checked, fact_is_invalid(), FACT_REJECT_REASON)
+    complete = staged.dropna(subset=["facility_id", "measure_id", "date_key", "score"])
     first = dedup_first(
-        valid.select(*FACT_NATURAL_KEY, "date_key", "score", "sample_size", "denominator",
-                     "compared_to_national", ORDER_COL),
+        complete.select(*FACT_NATURAL_KEY, "date_key", "score", "sample_size", "denominator",
+                        "compared_to_national", ORDER_COL),
         list(FACT_NATURAL_KEY))
-    fact = first.select(
+    known = lookup_join(first, hospitals.select("facility_id"), "facility_id", "left_semi")
+    return lookup_join(known, measures.select("measure_id"), "measure_id", "left_semi").select(
         "facility_id", "measure_id", "date_key", "score", "sample_size", "denominator",
         "start_date", "end_date", "compared_to_national")
-    return fact, rejected.select(*FACT_REJECT_COLUMNS, "rejection_reason")
+
+
+def rejected_rows(checked: DataFrame) -> DataFrame:
+    """Rows of :func:`check_staged` that fail a test. Duplicates of valid rows
+    are not among them."""
+    _, rejected = split_valid(checked, fact_is_invalid(), FACT_REJECT_REASON)
+    return rejected.select(*FACT_REJECT_COLUMNS, "rejection_reason")
 
 
 def with_fact_id(fact: DataFrame) -> DataFrame:

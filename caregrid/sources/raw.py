@@ -19,8 +19,9 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet",
     any non-string column is cast. CSV sources are read with a header, no
     type inference, doubled quotes as the escape and quoted newlines allowed;
     ``multiline=False`` lets large clean CSV files be split across tasks.
-    With ``rank`` set, the file order column ``_ord`` is added at the scan
-    (see :func:`with_source_order`).
+    With ``rank`` set, the file order column ``_ord`` is added at the scan:
+    (source rank, file path, split start, row position). This is what "first"
+    means when rows repeat.
     """
     if fmt == "parquet":
         df = spark.read.parquet(path)
@@ -63,19 +64,6 @@ def _order_struct(scan: DataFrame, rank: int) -> Column:
     )
 
 
-def with_source_order(scan: DataFrame, rank: int = 0) -> DataFrame:
-    """Add ``_ord``: (source rank, file path, split start, row position).
-
-    This is what "first" means when rows repeat: earlier sources win, then
-    files in path order, then rows in file order. Parquet exposes the exact
-    row index of each row; for other formats the split offset plus
-    ``monotonically_increasing_id`` preserves file order, since ids grow
-    within a task and splits of one file are ordered by their start.
-    ``scan`` must be a file scan, before any shuffle.
-    """
-    return scan.withColumn(ORDER_COL, _order_struct(scan, rank))
-
-
 def normalize_headers(df: DataFrame) -> DataFrame:
     """Rename columns to their normalised form; two headers that normalise to
     the same name are an error rather than a silent overwrite."""
@@ -97,30 +85,16 @@ def nullify(df: DataFrame, exclude: tuple[str, ...] = (ORDER_COL,)) -> DataFrame
     ])
 
 
-def spread(df: DataFrame, min_partitions: int) -> DataFrame:
-    """Give CPU-heavy parsing at least ``min_partitions`` tasks.
-
-    A source that arrives as a few files with one large row group each scans
-    as a few tasks, however many cores there are; it is spread round-robin
-    (the file order column is already taken, so order is kept). A source
-    that already splits into enough tasks is left as it is, with no shuffle.
-    """
-    if df.rdd.getNumPartitions() >= min_partitions:
-        return df
-    return df.repartition(min_partitions)
-
-
 def extract(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet",
             ranks: dict[str, int] | None = None,
-            min_partitions: int | None = None) -> dict[str, DataFrame]:
+            multiline: bool = True) -> dict[str, DataFrame]:
     """Read every named source: string columns, file order, normalised headers,
     missing tokens as NULL. A missing path raises before any work runs.
-    With ``min_partitions``, sources that scan into fewer tasks are spread."""
+    CSV files without line breaks inside values split into many tasks with
+    ``multiline=False``."""
     out = {}
     for name, path in paths.items():
-        raw = read_raw(spark, path, fmt, rank=(ranks or {}).get(name, 0))
-        if min_partitions:
-            raw = spread(raw, min_partitions)
+        raw = read_raw(spark, path, fmt, rank=(ranks or {}).get(name, 0), multiline=multiline)
         out[name] = nullify(normalize_headers(raw))
     return out
 

@@ -1,22 +1,11 @@
-"""Raw source helpers: spreading under-split scans and header handling."""
+"""Header handling of raw sources."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from caregrid.sources.raw import normalize_headers, read_raw, spread
-
-
-def test_spread_keeps_rows_and_their_file_order(spark, sf001):
-    scan = read_raw(spark, f"{sf001}/hospital_info.parquet", rank=0)
-    before = sorted((r._ord.row, r.facility_id) for r in scan.collect())
-    spread_out = spread(scan, 6)
-    assert spread_out.rdd.getNumPartitions() == 6
-    after = sorted((r._ord.row, r.facility_id) for r in spread_out.collect())
-    assert before == after
-    # A scan that already has enough tasks is returned as it is.
-    assert spread(scan, 1) is scan
+from caregrid.sources.raw import normalize_headers
 
 
 def test_header_collisions_are_refused(spark):
