@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.llm.linear import fit_logistic, sigmoid
@@ -75,8 +75,10 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], per
     spark = docs.sparkSession
     known = labels.select("doc_id", *[F.col(c).cast("int").alias(c) for c in categories]).dropna()
     known = known.withColumn("any", F.greatest(*categories, F.lit(0)))
-    order = Window.partitionBy("any").orderBy(F.xxhash64("doc_id"), "doc_id", *categories)
-    sample = known.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_class).drop("place")
+    # Each task sends its first per_class rows only, however many there are.
+    with_any, without = (known.filter(F.col("any") == v).orderBy(F.xxhash64("doc_id"), "doc_id", *categories).limit(per_class)
+                         for v in (1, 0))
+    sample = with_any.unionByName(without)
     path = scratch_path(spark, "toxicity-sample")
     docs.filter("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(sample), "doc_id").write.parquet(path)
     texts = spark.read.parquet(path)
