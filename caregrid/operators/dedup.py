@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from caregrid.sources.raw import ORDER_COL
 
 
-def dedup_first(df: DataFrame, keys: Sequence[str], order: str = ORDER_COL) -> DataFrame:
-    """Keep, for each key, the row with the smallest ``order`` value.
+def dedup_first(df: DataFrame, keys: Sequence[str], order: str = ORDER_COL, last: bool = False) -> DataFrame:
+    """Keep, for each key, the row with the smallest ``order`` value, or with
+    ``last`` the one with the greatest.
 
     NULL keys compare equal, as in a group-by. Written as an aggregation
     (``min_by``) rather than a window, so Spark combines repeats of a key on
@@ -20,7 +21,8 @@ def dedup_first(df: DataFrame, keys: Sequence[str], order: str = ORDER_COL) -> D
     row instead.
     """
     rest = [c for c in df.columns if c not in keys and c != order]
-    first = F.min_by(F.struct(*[F.col(f"`{c}`") for c in rest], F.col(order)), F.col(order))
+    pick = F.max_by if last else F.min_by
+    first = pick(F.struct(*[F.col(f"`{c}`") for c in rest], F.col(order)), F.col(order))
     picked = df.groupBy(*keys).agg(first.alias("_first"))
     return picked.select(
         *[F.col(f"`{k}`") for k in keys],

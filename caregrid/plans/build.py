@@ -49,7 +49,7 @@ class WarehouseTables(Mapping):
 class RawSources(Mapping):
     """The raw sources by name, each opened when first asked for."""
 
-    def __init__(self, spark: SparkSession, paths: Mapping[str, str], fmt: str, multiline: bool):
+    def __init__(self, spark: SparkSession, paths: Mapping[str, str], fmt: str, multiline: bool | None):
         self.spark, self.paths, self.fmt, self.multiline = spark, dict(paths), fmt, multiline
         self._open: dict[str, DataFrame] = {}
 
@@ -67,21 +67,23 @@ class RawSources(Mapping):
 
 
 class WarehouseBuild:
-    """Lazily built warehouse tables for one set of raw sources."""
+    """Lazily built warehouse tables for one set of raw sources. The five
+    tables are written under ``root``, everything else to scratch."""
 
     def __init__(self, spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet",
-                 root: str | None = None, multiline: bool = True):
+                 root: str | None = None, multiline: bool | None = None):
         self.spark = spark
         self.paths = dict(paths)
         self.sources = RawSources(spark, self.paths, fmt, multiline)
-        self.root = root or scratch_path(spark, "build")
+        self.scratch = scratch_path(spark, "build")
+        self.root = root or self.scratch
         self._tables: dict[str, DataFrame] = {}
         self.rows: dict[str, int] = {}
         self._lock = threading.RLock()
 
     # -- materialisation -------------------------------------------------
     def _written(self, name: str, df: DataFrame) -> DataFrame:
-        path = f"{self.root}/{name}"
+        path = f"{self.root if name in TABLE_NAMES else self.scratch}/{name}"
         seen = Observation(f"rows_{name}")
         df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
         self.rows[name] = int(seen.get["rows"])

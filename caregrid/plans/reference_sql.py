@@ -303,6 +303,34 @@ GROUP BY h.state""",
 SELECT category, state, CAST(hc AS BIGINT) AS hospital_count, CAST(n AS BIGINT) AS measure_record_count,
        avg_score, CAST(rank() OVER (PARTITION BY category ORDER BY avg_score DESC) AS INTEGER) AS state_rank
 FROM s""",
+    "conflicting_measure_reports": """
+, v AS (SELECT *, first(score) OVER (PARTITION BY facility_id, measure_id, start_date, end_date ORDER BY src, rn) AS loaded
+        FROM checked_flag WHERE NOT bad)
+SELECT facility_id, measure_id, start_date, end_date, count(*) AS report_count,
+       CAST(count(DISTINCT source_file) AS INTEGER) AS source_count, count(DISTINCT score) AS score_count,
+       any_value(loaded) AS loaded_score, min(score) AS min_score, max(score) AS max_score
+FROM v GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT score) > 1""",
+    # Every covered day is listed; a gap lies between two that do not follow each other.
+    "reporting_gaps": """
+, days AS (SELECT DISTINCT facility_id, measure_id,
+                  unnest(generate_series(start_date, greatest(start_date, COALESCE(end_date, start_date)), INTERVAL 1 DAY))::DATE AS d
+           FROM fact_hospital_measures),
+n AS (SELECT *, lead(d) OVER (PARTITION BY facility_id, measure_id ORDER BY d) AS next FROM days)
+SELECT facility_id, measure_id, d + 1 AS gap_start, next - 1 AS gap_end, CAST(next - d - 1 AS INTEGER) AS gap_days
+FROM n WHERE next - d > 1""",
+    "hospital_quality_index": """
+, x AS (SELECT f.measure_id, f.facility_id, f.category, f.measure_name, h.overall_rating AS r, avg(f.score) AS x
+        FROM fact_m f JOIN dim_hospital h USING (facility_id) GROUP BY 1, 2, 3, 4, 5),
+st AS (SELECT measure_id, avg(x) AS m, stddev_pop(x) AS s,
+              CASE WHEN any_value(category) = 'Patient Experience' THEN 1
+                   WHEN any_value(category) <> 'Timely Care' OR lower(any_value(measure_name)) LIKE '%wait%' THEN -1
+                   ELSE sign(covar_pop(x, r)) END AS d
+       FROM x GROUP BY 1 HAVING min(x) < max(x)),
+i AS (SELECT facility_id, CAST(count(*) AS INTEGER) AS n, CAST(round(CAST(avg(d * (x - m) / s) AS DECIMAL(28, 12)), 4) AS DOUBLE) AS q
+      FROM x JOIN st USING (measure_id) WHERE d <> 0 GROUP BY 1)
+SELECT facility_id, h.name AS hospital_name, h.state, n AS measure_count, q AS quality_index,
+       CAST(rank() OVER (ORDER BY q DESC) AS INTEGER) AS quality_rank
+FROM i JOIN dim_hospital h USING (facility_id)""",
     "measure_outlier_hospitals": """
 , hm AS (SELECT measure_id, facility_id, avg(score) AS hospital_mean
          FROM fact_hospital_measures GROUP BY 1, 2),
@@ -581,7 +609,7 @@ RAW_SOURCE_PROFILE_SQL = _profile_sql(
      "unplanned_visits"))
 
 
-def oracle_queries() -> dict[str, str]:
+def reference_queries() -> dict[str, str]:
     """Complete DuckDB SQL per query name."""
     out = {name: WAREHOUSE_CTES + body for name, body in _BODIES.items()}
     out["raw_source_profile"] = RAW_SOURCE_PROFILE_SQL

@@ -215,9 +215,10 @@ def fact_is_invalid():
     return flag
 
 
-def fact_rows(staged: DataFrame, hospitals: DataFrame, measures: DataFrame) -> DataFrame:
-    """Fact rows without ids: the first valid row per (facility, measure,
-    start, end) in source-then-file order, NULL end dates counting as equal.
+def fact_rows(staged: DataFrame, hospitals: DataFrame, measures: DataFrame, last: bool = False) -> DataFrame:
+    """Fact rows without ids: the first (or ``last``) valid row per (facility,
+    measure, start, end) in source-then-file order, NULL end dates counting as
+    equal.
 
     Whether the dimensions know a row is the same for all rows of a key, so
     rows are reduced to one per key first. That spreads a facility with very
@@ -227,7 +228,7 @@ def fact_rows(staged: DataFrame, hospitals: DataFrame, measures: DataFrame) -> D
     first = dedup_first(
         complete.select(*FACT_NATURAL_KEY, "date_key", "score", "sample_size", "denominator",
                         "compared_to_national", ORDER_COL),
-        list(FACT_NATURAL_KEY))
+        list(FACT_NATURAL_KEY), last=last)
     known = lookup_join(first, hospitals.select("facility_id"), "facility_id", "left_semi")
     return lookup_join(known, measures.select("measure_id"), "measure_id", "left_semi").select(
         "facility_id", "measure_id", "date_key", "score", "sample_size", "denominator",

@@ -12,13 +12,14 @@ ORDER_COL = "_ord"
 
 
 def read_raw(spark: SparkSession, path: str, fmt: str = "parquet",
-             multiline: bool = True, rank: int | None = None) -> DataFrame:
+             multiline: bool | None = None, rank: int | None = None) -> DataFrame:
     """Scan one raw source with every column as a string.
 
     Parquet sources are read as stored (their columns are text already) and
     any non-string column is cast. CSV sources are read with a header, no
-    type inference, doubled quotes as the escape and quoted newlines allowed;
-    ``multiline=False`` lets large clean CSV files be split across tasks.
+    type inference, doubled quotes as the escape and quoted newlines allowed.
+    A file with line breaks inside cells is read by one task, others are split
+    over many; ``multiline`` says which it is, and None looks for such breaks.
     With ``rank`` set, the file order column ``_ord`` is added at the scan:
     (source rank, file path, split start, row position). This is what "first"
     means when rows repeat.
@@ -26,6 +27,8 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet",
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
+        if multiline is None:
+            multiline = breaks_inside_cells(spark, path)
         df = (spark.read.option("header", True).option("inferSchema", False)
               .option("escape", '"').option("multiLine", multiline)
               .option("mode", "PERMISSIVE").csv(path))
@@ -34,6 +37,13 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet",
     return as_strings(df, rank)
 
 
+def breaks_inside_cells(spark: SparkSession, path: str) -> bool:
+    """Whether a CSV file has a quoted cell with a line break: a line where
+    such a cell begins has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).filter(quotes % 2 == 1).isEmpty()
+
+
 def as_strings(scan: DataFrame, rank: int | None = None) -> DataFrame:
     """Cast every column of a file scan (batch or streaming) to string and,
     with ``rank`` set, add the file order column ``_ord``."""
@@ -87,11 +97,9 @@ def nullify(df: DataFrame, exclude: tuple[str, ...] = (ORDER_COL,)) -> DataFrame
 
 def extract(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet",
             ranks: dict[str, int] | None = None,
-            multiline: bool = True) -> dict[str, DataFrame]:
+            multiline: bool | None = None) -> dict[str, DataFrame]:
     """Read every named source: string columns, file order, normalised headers,
-    missing tokens as NULL. A missing path raises before any work runs.
-    CSV files without line breaks inside values split into many tasks with
-    ``multiline=False``."""
+    missing tokens as NULL. A missing path raises before any work runs."""
     out = {}
     for name, path in paths.items():
         raw = read_raw(spark, path, fmt, rank=(ranks or {}).get(name, 0), multiline=multiline)
