@@ -218,3 +218,122 @@ def test_measure_source_without_required_column_is_skipped(spark):
     sources["complications_deaths"] = base
     with pytest.raises(ValueError, match="no usable measure source"):
         stage_measures(sources)
+
+
+A, B, G, D = "010001", "010002", "010003", "050001"
+MEAN_B = 130 / 3
+REPORTS = {
+    "comparison_matrix": (["facility_id", "category", "avg_score", "national_avg_score", "benchmark_flag"], {
+        (A, "Timely Care", 100.0, 120.0, "Below"), (A, "Complications and Deaths", 4.0, 4.0, "At"),
+        (A, "Patient Experience", 90.0, 75.0, "Above"), (A, "Readmissions and Deaths", 10.0, 14.0, "Below"),
+        (B, "Timely Care", 50.0, 120.0, "Below"), (B, "Patient Experience", 60.0, 75.0, "Below"),
+        (B, "Readmissions and Deaths", 20.0, 14.0, "Above"), (D, "Timely Care", 210.0, 120.0, "Above"),
+        (D, "Readmissions and Deaths", 12.0, 14.0, "Below")}),
+    "national_overview": (["total_hospitals", "avg_overall_rating", "avg_er_wait_score", "total_measure_records"],
+                          {(4, 3.0, 120.0, 9)}),
+    "rating_by_state": (["state", "region", "hospital_count", "rated_hospital_count", "avg_overall_rating"],
+                        {("AL", "South", 3, 3, 3.0), ("CA", "West", 1, 0, None)}),
+    "rating_by_region": (["region", "hospital_count", "rated_hospital_count", "avg_overall_rating"],
+                         {("South", 3, 3, 3.0), ("West", 1, 0, None)}),
+    "rating_distribution": (["overall_rating", "hospital_count", "share"],
+                            {(5, 1, 0.25), (1, 1, 0.25), (3, 1, 0.25), (None, 1, 0.25)}),
+    "hospital_ranking": (["facility_id", "composite_score", "composite_rank", "percentile_rank"],
+                         {(D, 111.0, 1, 1.0), (A, 51.0, 2, 0.5), (B, 43.33, 3, 0.0)}),
+    "experience_vs_readmission": (["facility_id", "avg_patient_experience_score", "avg_readmission_score"],
+                                  {(A, 90.0, 10.0), (B, 60.0, 20.0), (D, None, 12.0)}),
+    "composite_by_ownership": (["ownership", "hospital_count", "avg_composite_score"],
+                               {("Government", 1, 51.0), ("Proprietary", 2, round((MEAN_B + 111) / 2, 9))}),
+    "hospital_summary": (["facility_id", "region", "measure_record_count", "avg_measure_score", "categories_reported"], {
+        (A, "South", 4, 51.0, 4), (B, "South", 3, round(MEAN_B, 9), 3), (G, "South", 0, None, 0), (D, "West", 2, 111.0, 2)}),
+    "hospital_measure_benchmark": (["facility_id", "measure_id", "national_avg_score", "difference", "benchmark_flag"], {
+        (A, "T1", 100.0, 0.0, "At"), (D, "T1", 210.0, 0.0, "At"), (B, "T2", 50.0, 0.0, "At"), (A, "X1", 4.0, 0.0, "At"),
+        (A, "E1", 75.0, 15.0, "Above"), (B, "E1", 75.0, -15.0, "Below"), (A, "N1", 14.0, -4.0, "Below"),
+        (B, "N1", 14.0, 6.0, "Above"), (D, "N1", 14.0, -2.0, "Below")}),
+    "er_wait_by_state": (["state", "region", "hospital_count", "measure_record_count", "avg_er_wait_score", "difference_from_national"],
+                         {("AL", "South", 2, 2, 75.0, -45.0), ("CA", "West", 1, 1, 210.0, 90.0)}),
+    "yoy_score_change_by_measure": (["measure_id", "year", "avg_score", "prior_year_avg_score", "yoy_change"], {
+        ("T1", 2021, 100.0, None, None), ("T1", 2023, 210.0, 100.0, 110.0), ("T2", 2023, 50.0, None, None),
+        ("X1", 2021, 4.0, None, None), ("E1", 2023, 75.0, None, None), ("N1", 2023, 14.0, None, None)}),
+    "hospital_yoy_composite": (["facility_id", "year", "composite_score", "prior_composite_score", "composite_change"], {
+        (A, 2021, 52.0, None, None), (A, 2023, 50.0, 52.0, -2.0), (B, 2023, 43.33, None, None), (D, 2023, 111.0, None, None)}),
+    "state_category_rank": (["category", "state", "avg_score", "state_rank"], {
+        ("Timely Care", "CA", 210.0, 1), ("Timely Care", "AL", 75.0, 2), ("Readmissions and Deaths", "AL", 15.0, 1),
+        ("Readmissions and Deaths", "CA", 12.0, 2), ("Patient Experience", "AL", 75.0, 1), ("Complications and Deaths", "AL", 4.0, 1)}),
+    "state_benchmark_flags": (["state", "category", "difference", "benchmark_flag"], {
+        ("AL", "Timely Care", -45.0, "Below"), ("CA", "Timely Care", 90.0, "Above"), ("AL", "Readmissions and Deaths", 1.0, "Above"),
+        ("CA", "Readmissions and Deaths", -2.0, "Below"), ("AL", "Patient Experience", 0.0, "At"),
+        ("AL", "Complications and Deaths", 0.0, "At")}),
+    "region_category_scores": (["region", "category", "hospital_count", "avg_score", "national_avg_score"], {
+        ("South", "Timely Care", 2, 75.0, 120.0), ("West", "Timely Care", 1, 210.0, 120.0),
+        ("South", "Readmissions and Deaths", 2, 15.0, 14.0), ("West", "Readmissions and Deaths", 1, 12.0, 14.0),
+        ("South", "Patient Experience", 2, 75.0, 75.0), ("South", "Complications and Deaths", 1, 4.0, 4.0)}),
+    "measure_coverage": (["measure_id", "hospital_count", "measure_record_count", "min_score", "max_score"], {
+        ("T1", 2, 2, 100.0, 210.0), ("T2", 1, 1, 50.0, 50.0), ("T3", 0, 0, None, None), ("X1", 1, 1, 4.0, 4.0),
+        ("E1", 2, 2, 60.0, 90.0), ("N1", 3, 3, 10.0, 20.0)}),
+    "hospitals_without_facts": (["facility_id", "name"], {(G, "Gamma")}),
+    "national_comparison_mix": (["category", "compared_to_national", "fact_count", "share"], {
+        ("Timely Care", None, 3, 1.0), ("Complications and Deaths", None, 1, 1.0), ("Patient Experience", None, 2, 1.0),
+        ("Readmissions and Deaths", None, 3, 1.0)}),
+    "type_ownership_profile": (["ownership", "hospital_count", "avg_overall_rating", "hospitals_with_facts", "avg_composite_score"], {
+        ("Government", 2, 4.0, 1, 51.0), ("Proprietary", 2, 1.0, 2, round((MEAN_B + 111) / 2, 9))}),
+    "category_trend_by_year": (["category", "year", "measure_record_count", "hospital_count", "avg_score"], {
+        ("Timely Care", 2021, 1, 1, 100.0), ("Timely Care", 2023, 2, 2, 130.0), ("Complications and Deaths", 2021, 1, 1, 4.0),
+        ("Patient Experience", 2023, 2, 2, 75.0), ("Readmissions and Deaths", 2023, 3, 3, 14.0)}),
+    "hospital_categories": (["facility_id", "category", "measure_record_count", "avg_score"], {
+        (A, "Timely Care", 1, 100.0), (A, "Complications and Deaths", 1, 4.0), (A, "Patient Experience", 1, 90.0),
+        (A, "Readmissions and Deaths", 1, 10.0), (B, "Timely Care", 1, 50.0), (B, "Patient Experience", 1, 60.0),
+        (B, "Readmissions and Deaths", 1, 20.0), (D, "Timely Care", 1, 210.0), (D, "Readmissions and Deaths", 1, 12.0)}),
+}
+
+
+def plain(df, columns):
+    """Rows as tuples, with decimals as floats and floats to nine places."""
+    found = [tuple(float(v) if isinstance(v, Decimal) else v for v in r) for r in df.select(*columns).collect()]
+    assert len(found) == len(set(found))
+    return {tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in found}
+
+
+@pytest.mark.parametrize("report", sorted(REPORTS))
+def test_report_values(golden, report):
+    columns, expected = REPORTS[report]
+    assert plain(getattr(reports, report)(golden.tables()), columns) == expected
+
+
+def test_score_trends(golden):
+    columns = ["measure_record_count", "hospital_count", "avg_measure_score"]
+    later = (7, 3, round(452 / 7, 9))
+    for grain, keys, first, second in (("year", ["year"], (2021,), (2023,)), ("quarter", ["year", "quarter"], (2021, 1), (2023, 1)),
+                                       ("month", ["year", "month_name"], (2021, "January"), (2023, "January"))):
+        assert plain(reports.score_trend(golden.tables(), grain), keys + columns) == {first + (2, 1, 52.0), second + later}
+
+
+def test_rejects_by_reason_and_conflicts(golden):
+    from caregrid.plans.etl_reports import reject_breakdown
+    from caregrid.plans.history import conflicting_measure_reports
+    failed = reject_breakdown(golden).filter("failed_rows > 0")
+    assert plain(failed, failed.columns) == {("timely_care", "missing_score", 1), ("timely_care", "unknown_facility", 1),
+                                             ("complications", "missing_date_key", 1)}
+    conflicts = conflicting_measure_reports(golden.staged(), golden.dim_hospital(), golden.dim_measure())
+    assert plain(conflicts, [c for c in conflicts.columns if not c.endswith("_date")]) == {
+        (A, "T1", 2, 1, 2, 100.0, 100.0, 999.0)}
+
+
+def test_each_kind_of_constraint_counts_its_violations(golden):
+    """Made-up rows, each breaking one kind of constraint."""
+    from pyspark.sql import functions as F
+    t = dict(golden.tables())
+    fact, hospital = t["fact_hospital_measures"], t["dim_hospital"]
+    one = fact.filter("facility_id = '010001' AND measure_id = 'X1'")
+    t["fact_hospital_measures"] = (
+        fact.unionByName(one)
+        .unionByName(one.withColumns({"fact_id": F.lit(-1).cast("long"), "facility_id": F.lit("nowhere"), "denominator": F.lit(-5)}))
+        .unionByName(one.withColumns({"fact_id": F.lit(-2).cast("long"), "measure_id": F.lit("E1"),
+                                      "end_date": F.date_sub("start_date", 1)})))
+    t["dim_hospital"] = hospital.withColumns({
+        "name": F.when(F.col("facility_id") == G, None).otherwise(F.col("name")),
+        "city": F.when(F.col("facility_id") == G, F.repeat(F.lit("x"), F.lit(101)))})
+    bad = {r.rule: r.violations for r in constraint_violations(t).filter("violations > 0").collect()}
+    assert bad == {
+        "primary_key:fact_hospital_measures": 2, "unique:fact_hospital_measures.natural_key": 2,
+        "foreign_key:fact_hospital_measures.facility_id": 1, "check:fact_hospital_measures.denominator": 1,
+        "check:fact_hospital_measures.dates": 1, "not_null:dim_hospital.name": 1, "length:dim_hospital.city": 1}
