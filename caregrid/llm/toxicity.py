@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregrid.llm.linear import fit_logistic, sigmoid
+from caregrid.llm.linear import Marks, fit_logistic, sigmoid
 from caregrid.session import scratch_path
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -38,39 +38,48 @@ class Chain:
         self.place = {f: i for i, f in enumerate(self.features)}
         self.weights: list[np.ndarray] = []
 
-    def vectors(self, texts: Sequence[str]) -> np.ndarray:
-        x = np.zeros((len(texts), len(self.features)))
-        for row, text in enumerate(texts):
-            x[row, [self.place[f] for f in word_features(text) if f in self.place]] = 1
-        return x
+    def places(self, text: str) -> np.ndarray:
+        """The numbers of the features that a text has."""
+        return np.array(sorted(self.place[f] for f in word_features(text) if f in self.place), np.int32)
 
-    def fit(self, x: np.ndarray, y: np.ndarray, folds: int = 3) -> "Chain":
-        fold = np.arange(len(x)) % folds
+    def marks(self, places: Sequence[np.ndarray]) -> Marks:
+        rows = np.repeat(np.arange(len(places)), [len(p) for p in places])
+        return Marks(rows, np.concatenate([np.empty(0, np.int32), *places]), (len(places), len(self.features)))
+
+    def fit(self, marks: Marks, y: np.ndarray, folds: int = 3) -> "Chain":
+        fold = np.arange(len(y)) % folds
+        earlier = np.empty((len(y), 0))
         for k in range(len(self.categories)):
-            self.weights.append(fit_logistic(x, y[:, k]))
-            unseen = np.empty(len(x))
+            self.weights.append(fit_logistic(marks, earlier, y[:, k]))
+            unseen = np.empty(len(y))
             for f in range(folds):
-                w = fit_logistic(x[fold != f], y[fold != f, k])
-                unseen[fold == f] = sigmoid(x[fold == f] @ w[:-1] + w[-1])
-            x = np.c_[x, unseen]
+                w = fit_logistic(marks.only(fold != f), earlier[fold != f], y[fold != f, k])
+                unseen[fold == f] = self.probability(w, marks.only(fold == f), earlier[fold == f])
+            earlier = np.c_[earlier, unseen]
         return self
 
-    def predict(self, x: np.ndarray) -> np.ndarray:
+    def probability(self, w: np.ndarray, marks: Marks, earlier: np.ndarray) -> np.ndarray:
+        wide = len(self.features)
+        return sigmoid(marks.times(w[:wide]) + earlier @ w[wide:-1] + w[-1])
+
+    def predict(self, texts: Sequence[str]) -> np.ndarray:
         """Probabilities, a column per category."""
+        marks, out = self.marks([self.places(t) for t in texts]), np.empty((len(texts), 0))
         for w in self.weights:
-            x = np.c_[x, sigmoid(x @ w[:-1] + w[-1])]
-        return x[:, len(self.features):]
+            out = np.c_[out, self.probability(w, marks, out)]
+        return out
 
 
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], per_class: int = 3000,
-              features: int = 200, least: int = 3) -> Chain | None:
+              least: int = 3) -> Chain | None:
     """Learn from at most ``per_class`` documents with and as many without any
     category, the same on every run.
 
     ``labels`` holds doc_id and a 0/1 column per category; rows with a NULL
-    are ignored. Features are the ``features`` words and beginnings found in
-    ``least`` or more documents of a category whose share in it exceeds that
-    elsewhere the most. None without labels or without such features.
+    are ignored. Features are all words and beginnings found in ``least`` or
+    more documents with a category and over four times as often there as
+    elsewhere. Rarer ones stay, so the words of a language with few
+    documents count too. Returns None without labels or without such features.
     """
     spark = docs.sparkSession
     known = labels.select("doc_id", *[F.col(c).cast("int").alias(c) for c in categories]).dropna()
@@ -88,25 +97,24 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], per
             yield frame[["any"]].assign(feature=[sorted(word_features(t)) for t in frame["text"]])
 
     n, toxic = texts.agg(F.count("any"), F.coalesce(F.sum("any"), F.lit(0))).first()
-    excess = F.col("with") / max(1, toxic) - F.col("without") / max(1, n - toxic)
-    best = (texts.select("any", "text").mapInPandas(found, "any int, feature array<string>")
-            .select("any", F.explode("feature").alias("feature")).groupBy("feature")
-            .agg(F.sum("any").alias("with"), F.sum(1 - F.col("any")).alias("without"))
-            .filter((F.col("with") >= least) & (F.col("with") / max(1, toxic) > 4 * F.col("without") / max(1, n - toxic)))
-            .orderBy(excess.desc(), "feature").limit(features).collect())
-    if not best:
+    telling = (texts.select("any", "text").mapInPandas(found, "any int, feature array<string>")
+               .select("any", F.explode("feature").alias("feature")).groupBy("feature")
+               .agg(F.sum("any").alias("with"), F.sum(1 - F.col("any")).alias("without"))
+               .filter((F.col("with") >= least) & (F.col("with") / max(1, toxic) > 4 * F.col("without") / max(1, n - toxic)))
+               .select("feature").collect())
+    if not telling:
         return None
-    chain = Chain([r["feature"] for r in best], categories)
+    chain = Chain(sorted(r["feature"] for r in telling), categories)
 
     def marked(frames):
         for frame in frames:
-            yield frame[["doc_id", *categories]].assign(x=[v.astype(np.uint8).tobytes() for v in chain.vectors(list(frame["text"]))])
+            yield frame[["doc_id", *categories]].assign(x=[chain.places(t).tobytes() for t in frame["text"]])
 
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     rows = (texts.mapInPandas(marked, f"doc_id {doc_type}, {', '.join(f'`{c}` int' for c in categories)}, x binary")
             .orderBy(F.xxhash64("doc_id"), "doc_id").collect())
-    x = np.frombuffer(b"".join(r["x"] for r in rows), np.uint8).reshape(len(rows), -1).astype(float)
-    return chain.fit(x, np.array([[r[c] for c in categories] for r in rows], float))
+    marks = chain.marks([np.frombuffer(r["x"], np.int32) for r in rows])
+    return chain.fit(marks, np.array([[r[c] for c in categories] for r in rows], float))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, categories: Sequence[str], threshold: float = 0.5) -> DataFrame:
@@ -123,7 +131,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, categories: Sequence[str]
         for frame in frames:
             p = np.zeros((len(frame), len(names)))
             if chain and len(frame):
-                p = chain.predict(chain.vectors(list(frame["text"]))) * (frame["text"] != "").to_numpy()[:, None]
+                p = chain.predict(list(frame["text"])) * (frame["text"] != "").to_numpy()[:, None]
             out = pd.DataFrame(p, columns=names)
             out.insert(0, "doc_id", frame["doc_id"].to_numpy())
             yield out.assign(toxic=p[:, -1] >= threshold)

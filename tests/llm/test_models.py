@@ -68,3 +68,15 @@ def test_toxicity_finds_marked_words(spark):
     assert (got[400].toxic, got[401].toxic, got[402].toxic) == (False, False, True)
     nothing = score_toxicity(docs, labels.limit(0), ["zorks", "rude"])
     assert nothing.filter("toxic").count() == 0 and nothing.count() == 403
+
+
+def test_toxicity_of_a_rare_language(spark):
+    # Made up: 300 insults "zork..." of a common language, and "mulp" of a rare one.
+    def insult(i: int) -> str:
+        return "mulp" if i % 50 == 0 else " ".join(f"zork{chr(97 + k % 20)}{chr(97 + k // 20)}" for k in range(i % 10 * 30, i % 10 * 30 + 30))
+
+    rows = [(i, f"plain text w{i} and more " + (insult(i // 2) if i % 2 == 0 else "")) for i in range(800)]
+    docs = spark.createDataFrame([*rows, (800, "only mulp here")], "doc_id long, text string")
+    labels = spark.range(0, 800).select(F.col("id").alias("doc_id"), (F.col("id") % 2 == 0).cast("int").alias("rude"))
+    got = {r.doc_id: r.toxic for r in score_toxicity(docs, labels, ["rude"]).collect()}
+    assert got == {i: i % 2 == 0 for i in range(801)}
