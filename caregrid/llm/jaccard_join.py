@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregrid.llm.components import connected_components
@@ -34,6 +34,7 @@ BLOCK = 256  # texts that are compared at once
 DEPTH = 4
 SALTS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64))
 BUCKET = ["node", "low", "high"]
+BLANKS = " \t\n\x0b\f\r"
 
 
 def runs_needed(recall: float, depth: int = DEPTH) -> int:
@@ -69,11 +70,11 @@ def signature(found: np.ndarray) -> np.ndarray:
 def sketch_texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         rows = []
-        for doc, text in zip(frame["doc_id"], frame["text"]):
+        for doc, row, text in zip(frame["doc_id"], frame["row"], frame["text"]):
             found = shingles(text)
             if len(found):
-                rows.append((doc, set_key(found), signature(found).tobytes()))
-        yield pd.DataFrame(rows, columns=["doc_id", "key", "signature"]).astype({"doc_id": frame["doc_id"].dtype})
+                rows.append((doc, row, set_key(found), signature(found).tobytes()))
+        yield pd.DataFrame(rows, columns=["doc_id", "row", "key", "signature"])
 
 
 def tokens_of(signatures: pd.Series) -> np.ndarray:
@@ -145,26 +146,42 @@ def report_links(keys: np.ndarray, linked: np.ndarray) -> dict:
     return {"key": keys[rows], "links": count[rows].astype(np.int64), "root": keys[root[rows]]}
 
 
-def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
-    """Per document its class and its links: doc_id, class_id, copy_id, n_links.
+def row_key() -> Column:
+    """Tells rows by doc_id and text, so that those that repeat an id and
+    those without one are told apart as well. Blanks around a text don't count."""
+    text = F.btrim(F.coalesce("text", F.lit("")), F.lit(BLANKS))
+    return F.concat(F.md5(text.cast("binary")), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
 
-    ``copy_id`` is the smallest doc_id with the same set of windows, and
-    ``n_links`` the number of other sets with a similarity of ``threshold`` or
-    more. ``class_id`` is the smallest doc_id that a chain of links reaches.
-    Texts without words, NULL among them, are alone in their class. Reads
-    doc_id and text only. Rows that repeat a doc_id give a row each.
-    """
+
+def one_of_each(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """One row of ``docs`` for every ``row`` key in ``rows``, whose ``copies``
+    says how many there are. Only rows that have copies are shuffled for it."""
+    keyed = docs.withColumn("_row", row_key())
+    single, repeated = (keyed.join(rows.filter(which).select(F.col("row").alias("_row")), "_row", "left_semi")
+                        for which in ("copies = 1", "copies > 1"))
+    return single.unionByName(repeated.dropDuplicates(["_row"])).select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
+def without_words(docs: DataFrame) -> DataFrame:
+    return docs.filter(F.length(F.btrim(F.coalesce("text", F.lit("")), F.lit(BLANKS))) == 0)
+
+
+def linked_rows(docs: DataFrame, path: str, threshold: float, recall: float) -> DataFrame:
+    """Every row with words: doc_id, ``row`` key, copy_id, n_links, and
+    ``root``, which is the same for all that a chain of links reaches.
+    Intermediate tables go to ``path``."""
     spark = docs.sparkSession
-    path = scratch_path(spark, "jaccard")
+    doc_type = docs.schema["doc_id"].dataType
     docs = docs.select("doc_id", "text")
-    doc_type = docs.schema["doc_id"].dataType.simpleString()
 
     def written(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    sketches = written(docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").mapInPandas(
-        sketch_texts, f"doc_id {doc_type}, key string, signature binary"), "sketches")
+    # pandas would turn whole numbers with a NULL among them into floats.
+    sketches = written(docs.filter("text IS NOT NULL").select(F.col("doc_id").cast("string").alias("doc_id"), row_key().alias("row"), "text")
+                       .mapInPandas(sketch_texts, "doc_id string, row string, key string, signature binary")
+                       .withColumn("doc_id", F.col("doc_id").cast(doc_type)), "sketches")
     texts = written(sketches.dropDuplicates(["key"]).select("key", "signature"), "texts")
 
     runs = mix(np.arange(1, runs_needed(recall) + 1, dtype=np.uint64) * np.uint64(7919))
@@ -229,9 +246,10 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999
             found = [shingles(t) for t in frame["text"]]
             yield pd.DataFrame({"key": [set_key(f) for f in found], "shingles": [f.tobytes() for f in found]})
 
-    owners = sketches.join(close.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    sets = (docs.filter("text IS NOT NULL").join(owners.select("doc_id").distinct(), "doc_id", "left_semi")
-            .select("text").mapInPandas(with_shingles, "key string, shingles binary"))
+    owners = written(sketches.join(close.select("key").distinct(), "key", "left_semi")
+                     .groupBy("key", "row").agg(F.count(F.lit(1)).alias("copies"))
+                     .groupBy("key").agg(F.min(F.struct("row", "copies")).alias("first")).select("first.*"), "owners")
+    sets = one_of_each(docs, owners).select("text").mapInPandas(with_shingles, "key string, shingles binary")
     links = written(by_bucket(close.join(signed, "key").join(sets, "key")).mapInPandas(
         map_groups(verified, BUCKET), "key string, links long, root string"), "links")
 
@@ -240,19 +258,42 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999
     counted = (copies.join(links.groupBy("key").agg(F.sum("links").alias("n_links")), "key", "left")
                .join(roots.withColumnRenamed("node", "key"), "key", "left")
                .withColumn("root", F.coalesce("root", "key")))
-    classes = counted.groupBy("root").agg(F.min("copy_id").alias("class_id"))
-    known = (sketches.select("doc_id", "key").join(counted, "key").join(classes, "root")
-             .select("doc_id", "class_id", "copy_id", F.coalesce("n_links", F.lit(0)).alias("n_links")))
-    alone = docs.filter(F.col("doc_id").isNull() | F.col("text").isNull() | (F.length(F.btrim("text", F.lit(" \t\n\x0b\f\r"))) == 0))
-    return known.unionByName(alone.select("doc_id", F.col("doc_id").alias("class_id"), F.col("doc_id").alias("copy_id"),
-                                          F.lit(0).cast("long").alias("n_links")))
-
-
-def one_per_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` with one document of each class, the one with the smallest id.
-    Rows that repeat the id of a kept document stay."""
-    kept = similar_texts(docs, threshold).filter("doc_id <=> class_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    return (sketches.select("doc_id", "row", "key").join(counted, "key")
+            .select("doc_id", "row", "root", "copy_id", F.coalesce("n_links", F.lit(0)).alias("n_links")))
+
+
+def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
+    """Per document its class and its links: doc_id, class_id, copy_id, n_links.
+
+    ``copy_id`` is the smallest doc_id with the same set of windows, and
+    ``n_links`` the number of other sets with a similarity of ``threshold`` or
+    more. ``class_id`` is the smallest doc_id that a chain of links reaches.
+    Both are NULL where no such document has an id. Texts without words, NULL
+    among them, are alone in their class. Reads doc_id and text only. Rows that
+    repeat a doc_id give a row each.
+    """
+    known = linked_rows(docs, scratch_path(docs.sparkSession, "jaccard"), threshold, recall)
+    classes = known.groupBy("root").agg(F.min("copy_id").alias("class_id"))
+    return known.join(classes, "root").select("doc_id", "class_id", "copy_id", "n_links").unionByName(
+        without_words(docs).select("doc_id", F.col("doc_id").alias("class_id"), F.col("doc_id").alias("copy_id"),
+                                   F.lit(0).cast("long").alias("n_links")))
+
+
+def one_per_class(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
+    """``docs`` with exactly one row of each class, one with the smallest id.
+
+    Rows are told apart by text as well as by id, so repeated and missing ids
+    are no exception. Of rows without words one stays for each id, and all that
+    have no id either, since nothing shows that they are the same document.
+    """
+    path = scratch_path(docs.sparkSession, "one-per-class")
+    rows = linked_rows(docs, path, threshold, recall).groupBy("root", "doc_id", "row").agg(F.count(F.lit(1)).alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "copies"))
+    blank = (without_words(docs).select("doc_id", row_key().alias("row")).groupBy("doc_id", "row")
+             .agg(F.count(F.lit(1)).alias("copies"))
+             .select("row", F.when(F.col("doc_id").isNull(), 1).otherwise(F.col("copies")).alias("copies")))
+    rows.groupBy("root").agg(first.alias("first")).select("first.row", "first.copies").unionByName(blank).write.parquet(f"{path}/kept")
+    return one_of_each(docs, docs.sparkSession.read.parquet(f"{path}/kept"))
 
 
 def document_links(spark: SparkSession, source_dir: str) -> DataFrame:

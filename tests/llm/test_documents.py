@@ -86,6 +86,27 @@ def test_join_finds_every_link(docs, texts):
     assert {r.doc_id for r in kept.collect()} == {i for i, (c, _, _) in got.items() if c == i}
 
 
+def test_one_row_of_each_class_stays(spark):
+    # Made up: repeated rows, ids shared by different texts, and missing ids.
+    base = [f"w{i}" for i in range(60)]
+    text, near, other = " ".join(base), " ".join([*base[:-1], "end"]), " ".join(f"x{i}" for i in range(60))
+    big = 2 ** 60 + 1
+    rows = [*[(big, text)] * 5, (big, near), (big, other), (big + 1, other), (None, near), *[(None, "no id here")] * 3,
+            (7, ""), (7, " "), (7, None), (None, None), (None, "")]
+    docs = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id long, text string, place int")
+    kept = [(r.doc_id, r.text) for r in one_per_class(docs).collect()]
+    assert len(kept) == 6 and sum(k in ((big, text), (big, near)) for k in kept) == 1
+    assert Counter(k for k in kept if k[1] and k[1].strip()) - Counter([(big, text), (big, near)]) == Counter([(big, other), (None, "no id here")])
+    assert Counter(d for d, t in kept if not (t or "").strip()) == {7: 1, None: 2}
+
+
+def test_near_copies_without_an_id(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(5, text), (None, text + " end"), (None, text + " end"), (None, "alone")], "doc_id long, text string")
+    got = Counter(tuple(r) for r in similar_texts(docs).collect())
+    assert got == {(5, 5, 5, 1): 1, (None, 5, None, 1): 2, (None, None, None, 0): 1}
+
+
 def test_more_recall_needs_more_runs():
     assert runs_needed(0.9) < runs_needed(0.99) < runs_needed(0.999)
 
