@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregrid.llm.hashing import letter_words, windows, word_hashes
@@ -50,20 +50,31 @@ def item_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["item", "width", "windows", "prints"])
 
 
+def row_hash() -> Column:
+    """Tells rows by doc_id and text, also those without an id."""
+    return F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per document: doc_id, n_words, ``spans`` (first and last word of each
     run of hit words, counted from 0) and ``items`` (ids whose windows occur,
     as sorted strings).
 
-    Reads doc_id and text of ``docs``, item_id and text of ``benchmark``. NULL
-    texts have no words; a NULL item_id is reported as an empty string, and
-    rows that repeat an item_id count as one item. Repeated documents give
-    equal rows.
+    Reads doc_id and text of ``docs``, item_id and text of ``benchmark``.
+    Documents without an id are searched like others. NULL texts have no words;
+    a NULL item_id is reported as an empty string, and rows that repeat an
+    item_id count as one item. Repeated documents give equal rows.
     """
+    return searched(docs, benchmark).drop("row")
+
+
+def searched(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """What ``contamination`` returns, with the ``row`` hash of each document."""
     spark = docs.sparkSession
     path = scratch_path(spark, "decontaminate")
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    doc_type = docs.schema["doc_id"].dataType.simpleString()
+    doc_type = docs.schema["doc_id"].dataType
+    # pandas would turn whole numbers with a NULL among them into floats.
+    docs = docs.select(F.col("doc_id").cast("string").alias("doc_id"), row_hash().alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     (benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text")
      .filter("text IS NOT NULL").distinct()
      .mapInPandas(item_rows, "item string, width int, windows array<long>, prints array<long>")
@@ -78,28 +89,28 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 hashes = word_hashes(letter_words(text))
                 prints = [fingerprints(hashes), *(np.unique(windows(hashes, k)) for k in short)]
                 found.append(np.concatenate(prints).view(np.int64))
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "prints": found})
+            yield pd.DataFrame({"row": frame["row"], "prints": found})
 
     # The item side has a row per fingerprint. Spark broadcasts it when the
     # written table is small and shuffles both sides when it is not.
     prints = items.select("item", F.explode("prints").alias("print")).distinct()
-    hits = (docs.filter("doc_id IS NOT NULL").mapInPandas(doc_prints, f"doc_id {doc_type}, prints array<long>")
-            .select("doc_id", F.explode("prints").alias("print")).join(prints, "print")
-            .select("doc_id", "item").distinct())
+    hits = (docs.select("row", "text").mapInPandas(doc_prints, "row long, prints array<long>")
+            .select("row", F.explode("prints").alias("print")).join(prints, "print")
+            .select("row", "item").distinct())
     hits.write.parquet(f"{path}/hits")
     near = (spark.read.parquet(f"{path}/hits").join(items.select("item", "width", "windows"), "item")
-            .groupBy(F.col("doc_id").alias("_doc"))
+            .groupBy("row")
             .agg(F.collect_list(F.struct("item", "width", "windows")).alias("near")))
 
     def extended(frames):
         for frame in frames:
             rows = [extend(text, near) for text, near in zip(frame["text"], frame["near"])]
             out = pd.DataFrame(rows, columns=["n_words", "spans", "items"])
-            out.insert(0, "doc_id", frame["doc_id"])
-            yield out
+            yield pd.concat([frame[["doc_id", "row"]], out], axis=1)
 
-    return (docs.join(near, F.col("doc_id") == F.col("_doc"), "left").select("doc_id", "text", "near")
-            .mapInPandas(extended, f"doc_id {doc_type}, n_words long, spans array<struct<first:long,last:long>>, items array<string>"))
+    return (docs.join(near, "row", "left").select("doc_id", "row", "text", "near")
+            .mapInPandas(extended, "doc_id string, row long, n_words long, spans array<struct<first:long,last:long>>, items array<string>")
+            .withColumn("doc_id", F.col("doc_id").cast(doc_type)))
 
 
 def extend(text: str, near) -> tuple[int, list[dict], list[str]]:
@@ -124,8 +135,8 @@ def extend(text: str, near) -> tuple[int, list[dict], list[str]]:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold ten words in a row of an item."""
-    found = contamination(docs, benchmark).filter(F.size("spans") > 0).select(F.col("doc_id").alias("_hit")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_hit")), "left_anti")
+    found = searched(docs, benchmark).filter(F.size("spans") > 0).select(F.col("row").alias("_hit")).distinct()
+    return docs.join(found, row_hash() == F.col("_hit"), "left_anti")
 
 
 def document_contamination(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -132,6 +132,16 @@ def test_contamination_matches_every_window(spark, docs, texts):
     assert left == {i for i in got if not got[i].spans}
 
 
+def test_contamination_without_an_id(spark):
+    passage, big = " ".join(f"w{i}" for i in range(12)), 2 ** 60 + 1
+    rows = [(None, f"so {passage}"), (None, "clean"), (big, passage), (big, "clean too"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(1, passage)], "item_id int, text string")
+    got = Counter((r.doc_id, r.n_words, len(r.spans)) for r in contamination(docs, bench).collect())
+    assert got == Counter([(None, 13, 1), (None, 1, 0), (big, 12, 1), (big, 2, 0), (None, 0, 0)])
+    assert Counter(tuple(r) for r in without_benchmark(docs, bench).collect()) == Counter([rows[1], rows[3], rows[4]])
+
+
 def test_mix_meets_its_targets(spark, docs, texts):
     rng = random.Random(3)
     rows = [(i, " ".join(made_up_text(rng, rng.randrange(5, 40))), f"s{i % 4 + (i % 3 == 0)}") for i in range(3000)]
