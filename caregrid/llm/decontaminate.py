@@ -21,6 +21,7 @@ from caregrid.session import scratch_path
 
 SPAN = 10
 GRAM = 5
+SHORT_SHARE = 0.5  # of a document's words, from which a short item counts as copied
 
 
 def fingerprints(hashes: np.ndarray) -> np.ndarray:
@@ -65,11 +66,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     a NULL item_id is reported as an empty string, and rows that repeat an
     item_id count as one item. Repeated documents give equal rows.
     """
-    return searched(docs, benchmark).drop("row")
+    return searched(docs, benchmark).drop("row", "copied")
 
 
 def searched(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """What ``contamination`` returns, with the ``row`` hash of each document."""
+    """What ``contamination`` returns, with the ``row`` hash of each document
+    and ``copied``: whether it holds ten words in a row of an item, or a shorter
+    item makes up ``SHORT_SHARE`` of its words."""
     spark = docs.sparkSession
     path = scratch_path(spark, "decontaminate")
     doc_type = docs.schema["doc_id"].dataType
@@ -105,20 +108,22 @@ def searched(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def extended(frames):
         for frame in frames:
             rows = [extend(text, near) for text, near in zip(frame["text"], frame["near"])]
-            out = pd.DataFrame(rows, columns=["n_words", "spans", "items"])
+            out = pd.DataFrame(rows, columns=["n_words", "spans", "items", "copied"])
             yield pd.concat([frame[["doc_id", "row"]], out], axis=1)
 
     return (docs.join(near, "row", "left").select("doc_id", "row", "text", "near")
-            .mapInPandas(extended, "doc_id string, row long, n_words long, spans array<struct<first:long,last:long>>, items array<string>")
+            .mapInPandas(extended, "doc_id string, row long, n_words long, spans array<struct<first:long,last:long>>, "
+                                   "items array<string>, copied boolean")
             .withColumn("doc_id", F.col("doc_id").cast(doc_type)))
 
 
-def extend(text: str, near) -> tuple[int, list[dict], list[str]]:
-    """Words of a text, the runs of hit words, and the items that occur."""
+def extend(text: str, near) -> tuple[int, list[dict], list[str], bool]:
+    """Words of a text, the runs of hit words, the items that occur, and
+    whether one of them counts as copied."""
     words = letter_words(text)
     if near is None:
-        return len(words), [], []
-    hashes, items = word_hashes(words), set()
+        return len(words), [], [], False
+    hashes, items, copied = word_hashes(words), set(), False
     edges = np.zeros(len(words) + 1, np.int64)
     for item in near:
         width = item["width"]
@@ -127,15 +132,19 @@ def extend(text: str, near) -> tuple[int, list[dict], list[str]]:
             items.add(item["item"])
             np.add.at(edges, at, 1)
             np.add.at(edges, at + width, -1)
+            covered = np.minimum(np.diff(at, append=at[-1] + width), width).sum()
+            copied = copied or width == SPAN or bool(covered >= SHORT_SHARE * len(words))
     hit = np.r_[0, np.cumsum(edges)[:-1] > 0, 0].astype(np.int8)
     turns = np.diff(hit)
     spans = [{"first": int(a), "last": int(b) - 1} for a, b in zip(np.flatnonzero(turns == 1), np.flatnonzero(turns == -1))]
-    return len(words), spans, sorted(items)
+    return len(words), spans, sorted(items), copied
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold ten words in a row of an item."""
-    found = searched(docs, benchmark).filter(F.size("spans") > 0).select(F.col("row").alias("_hit")).distinct()
+    """``docs`` without those that hold ten words in a row of an item, or of
+    whose words a shorter item makes up half or more. A short item that merely
+    occurs, such as "yes", is no reason to drop a document."""
+    found = searched(docs, benchmark).filter("copied").select(F.col("row").alias("_hit")).distinct()
     return docs.join(found, row_hash() == F.col("_hit"), "left_anti")
 
 

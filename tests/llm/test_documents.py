@@ -116,20 +116,25 @@ def test_contamination_matches_every_window(spark, docs, texts):
     lower = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "")
     items = [(7, texts[-1]), (11, "Two, WORDS!"), (12, None), (13, "..."), (13, "one"), (20, texts[8]), (20, texts[8])]
     bench = spark.createDataFrame(items, "item_id int, text string")
-    got = {r.doc_id: r for r in contamination(docs, bench).collect()}
+    got, copied = {r.doc_id: r for r in contamination(docs, bench).collect()}, {}
     for i, text in enumerate(texts):
         own, hit, found = words.findall(lower(text)), set(), set()
+        copied[i] = False
         for item, t in items:
             w = words.findall(lower(t))
-            wanted = set(windows(w, min(10, len(w)))) if w else set()
+            wanted, covered = set(windows(w, min(10, len(w)))) if w else set(), set()
             for at, window in enumerate(windows(own, min(10, len(w)))) if w else ():
                 if window in wanted:
-                    hit |= {at + k for k in range(len(window))}
+                    covered |= {at + k for k in range(len(window))}
                     found.add(str(item))
+            hit |= covered
+            copied[i] |= bool(covered) and (len(w) >= 10 or 2 * len(covered) >= len(own))
         spans = {k for s in got[i].spans for k in range(s["first"], s["last"] + 1)}
         assert (got[i].n_words, spans, got[i]["items"]) == (len(own), hit, sorted(found))
     left = {r.doc_id for r in without_benchmark(docs, bench).collect()}
-    assert left == {i for i in got if not got[i].spans}
+    assert left == {i for i in got if not copied[i]}
+    # Documents that only mention a short item stay, though they are reported.
+    assert any(got[i].spans for i in left) and any(copied.values())
 
 
 def test_contamination_without_an_id(spark):
