@@ -37,14 +37,33 @@ BUCKET = ["node", "low", "high"]
 BLANKS = " \t\n\x0b\f\r"
 
 
-def runs_needed(recall: float, depth: int = DEPTH) -> int:
-    """Runs after which a pair at the threshold has met with probability
-    ``recall``, wherever its buckets end. Such a pair follows one shared token
-    per step on average, a Poisson number."""
-    meets = 1.0
+def agreement(threshold: float) -> np.ndarray:
+    """The chance that 0, 1, ... values of two signatures agree, for a pair at
+    the threshold."""
+    return np.array([math.comb(TOKENS, k) * threshold ** k * (1 - threshold) ** (TOKENS - k) for k in range(TOKENS + 1)])
+
+
+def least_agreement(recall: float, threshold: float) -> int:
+    """Pairs with fewer equal signature values are not compared. That takes at
+    most a tenth of what ``recall`` allows to miss."""
+    return int((np.cumsum(agreement(threshold)) <= (1 - recall) / 10).sum())
+
+
+def runs_needed(recall: float, threshold: float = 0.8, depth: int = DEPTH) -> int:
+    """Runs after which a pair at the threshold is found with probability
+    ``recall``, wherever its buckets end. All runs draw from the same
+    signatures, so the chance to miss is averaged over how many values agree."""
+    if not 0 < recall < 1:
+        raise ValueError("recall must be between 0 and 1")
+    chance, agree = agreement(threshold), np.arange(TOKENS + 1)
+    meets = np.ones(TOKENS + 1)
     for _ in range(depth):
-        meets = 1 - math.exp(-meets)
-    return math.ceil(math.log(1 - recall) / math.log(1 - meets))
+        meets = 1 - (1 - meets / max(1, threshold * TOKENS)) ** agree
+    misses, runs = np.where(agree < least_agreement(recall, threshold), 0, 1 - meets), 1
+    never = chance[:least_agreement(recall, threshold)].sum()
+    while never + chance @ misses ** runs > 1 - recall:
+        runs += 1
+    return runs
 
 
 def shingles(text: str) -> np.ndarray:
@@ -89,10 +108,9 @@ def next_nodes(nodes: np.ndarray, tokens: np.ndarray, threshold: float) -> tuple
 
 
 
-def pairs_to_compare(group: dict, threshold: float) -> np.ndarray:
-    """Which rows of a bucket to compare: their signatures agree well enough,
-    and they have not met in an earlier bucket. A pair at the threshold has
-    less than 1 chance in 5,000 of agreeing too little."""
+def pairs_to_compare(group: dict, least: int) -> np.ndarray:
+    """Which rows of a bucket to compare: ``least`` or more values of their
+    signatures agree, and they have not met in an earlier bucket."""
     tokens, n = tokens_of(group["signature"]), len(group["node"])
     if n <= 64:
         alike = (tokens[:, None] == tokens).sum(axis=2)
@@ -100,8 +118,7 @@ def pairs_to_compare(group: dict, threshold: float) -> np.ndarray:
         alike = np.zeros((n, n), np.uint8)
         for column in tokens.T:
             alike += column[:, None] == column
-    slack = 4 * math.sqrt(threshold * (1 - threshold) / TOKENS)
-    pairs = np.triu(alike >= (threshold - slack) * TOKENS, 1)
+    pairs = np.triu(alike >= least, 1)
     if group["low"][0] != group["high"][0]:
         pairs &= group["block"][:, None] != group["block"]
     if pairs.any():
@@ -184,7 +201,8 @@ def linked_rows(docs: DataFrame, path: str, threshold: float, recall: float) ->
                        .withColumn("doc_id", F.col("doc_id").cast(doc_type)), "sketches")
     texts = written(sketches.dropDuplicates(["key"]).select("key", "signature"), "texts")
 
-    runs = mix(np.arange(1, runs_needed(recall) + 1, dtype=np.uint64) * np.uint64(7919))
+    runs = mix(np.arange(1, runs_needed(recall, threshold) + 1, dtype=np.uint64) * np.uint64(7919))
+    least = least_agreement(recall, threshold)
 
     def first_steps(frames):
         for frame in frames:
@@ -222,7 +240,7 @@ def linked_rows(docs: DataFrame, path: str, threshold: float, recall: float) ->
     signed = texts.join(nodes, "key")
 
     def candidates(group):
-        pairs = pairs_to_compare(group, threshold)
+        pairs = pairs_to_compare(group, least)
         if pairs.any():
             rows = np.flatnonzero(pairs.any(axis=0) | pairs.any(axis=1))
             return {c: group[c][rows] for c in (*BUCKET, "block", "key")}
@@ -230,7 +248,7 @@ def linked_rows(docs: DataFrame, path: str, threshold: float, recall: float) ->
     def verified(group):
         first = np.unique(group["key"], return_index=True)[1]
         group = {c: v[first] for c, v in group.items()}
-        linked = compare_texts(group, pairs_to_compare(group, threshold), threshold)
+        linked = compare_texts(group, pairs_to_compare(group, least), threshold)
         if linked.any():
             return report_links(group["key"], linked)
 

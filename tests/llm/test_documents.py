@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from caregrid.llm.decontaminate import contamination, without_benchmark
@@ -111,6 +112,16 @@ def test_more_recall_needs_more_runs():
     assert runs_needed(0.9) < runs_needed(0.99) < runs_needed(0.999)
 
 
+def test_runs_reach_the_recall_with_shared_signatures():
+    # Pairs at the threshold: how many of 64 values agree, then four steps in each run.
+    rng, runs = np.random.default_rng(4), runs_needed(0.999)
+    agree = rng.binomial(64, 0.8, 1_000_000)
+    meets = np.ones(65)
+    for _ in range(4):
+        meets = 1 - (1 - meets / (0.8 * 64)) ** np.arange(65)
+    assert ((1 - meets[agree]) ** runs).mean() < 0.001
+
+
 def test_contamination_matches_every_window(spark, docs, texts):
     words = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     lower = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "")
