@@ -30,7 +30,7 @@ from caregrid.session import scratch_path
 WIDTH = 5
 TOKENS = 64
 SMALL = 1024  # buckets of more texts are split
-BLOCK = 256  # texts that are compared at once
+BLOCK = 1024  # texts that are compared at once
 DEPTH = 4
 SALTS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64))
 BUCKET = ["node", "low", "high"]
@@ -92,8 +92,9 @@ def sketch_texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for doc, row, text in zip(frame["doc_id"], frame["row"], frame["text"]):
             found = shingles(text)
             if len(found):
-                rows.append((doc, row, set_key(found), signature(found).tobytes()))
-        yield pd.DataFrame(rows, columns=["doc_id", "row", "key", "signature"])
+                values = signature(found)
+                rows.append((doc, row, set_key(found), values.tobytes(), values.astype(np.uint8).tobytes()))
+        yield pd.DataFrame(rows, columns=["doc_id", "row", "key", "signature", "marks"])
 
 
 def tokens_of(signatures: pd.Series) -> np.ndarray:
@@ -110,8 +111,9 @@ def next_nodes(nodes: np.ndarray, tokens: np.ndarray, threshold: float) -> tuple
 
 def pairs_to_compare(group: dict, least: int) -> np.ndarray:
     """Which rows of a bucket to compare: ``least`` or more values of their
-    signatures agree, and they have not met in an earlier bucket."""
-    tokens, n = tokens_of(group["signature"]), len(group["node"])
+    signatures agree, and they have not met in an earlier bucket. The last byte
+    of each value (``marks``) is enough to tell, since the sets are compared."""
+    tokens, n = np.frombuffer(b"".join(group["marks"]), np.uint8).reshape(-1, TOKENS), len(group["node"])
     if n <= 64:
         alike = (tokens[:, None] == tokens).sum(axis=2)
     else:
@@ -125,9 +127,10 @@ def pairs_to_compare(group: dict, least: int) -> np.ndarray:
         met = np.concatenate(group["nodes"])
         row = np.repeat(np.arange(n), [len(x) for x in group["nodes"]])
         earlier = met < group["node"][0]
-        values, at = np.unique(met[earlier], return_inverse=True)
-        seen = np.zeros((n, len(values)), np.float32)
-        seen[row[earlier], at] = 1
+        values, at, times = np.unique(met[earlier], return_inverse=True, return_counts=True)
+        shared = times > 1
+        seen = np.zeros((n, shared.sum()), np.float32)
+        seen[row[earlier][shared[at]], (np.cumsum(shared) - 1)[at[shared[at]]]] = 1
         pairs &= seen @ seen.T == 0
     return pairs
 
@@ -197,9 +200,9 @@ def linked_rows(docs: DataFrame, path: str, threshold: float, recall: float) ->
 
     # pandas would turn whole numbers with a NULL among them into floats.
     sketches = written(docs.filter("text IS NOT NULL").select(F.col("doc_id").cast("string").alias("doc_id"), row_key().alias("row"), "text")
-                       .mapInPandas(sketch_texts, "doc_id string, row string, key string, signature binary")
+                       .mapInPandas(sketch_texts, "doc_id string, row string, key string, signature binary, marks binary")
                        .withColumn("doc_id", F.col("doc_id").cast(doc_type)), "sketches")
-    texts = written(sketches.dropDuplicates(["key"]).select("key", "signature"), "texts")
+    texts = written(sketches.dropDuplicates(["key"]).select("key", "signature", "marks"), "texts")
 
     runs = mix(np.arange(1, runs_needed(recall, threshold) + 1, dtype=np.uint64) * np.uint64(7919))
     least = least_agreement(recall, threshold)
@@ -228,7 +231,7 @@ def linked_rows(docs: DataFrame, path: str, threshold: float, recall: float) ->
         split = live.filter(large)
         if split.isEmpty():
             break
-        at = split.select("node", "key").join(texts, "key").mapInPandas(further_steps, "node long, key string")
+        at = split.select("node", "key").join(texts.drop("marks"), "key").mapInPandas(further_steps, "node long, key string")
 
     nodes = ended.groupBy("key").agg(F.collect_list("node").alias("nodes"))
     blocks = F.ceil(F.col("size") / BLOCK)
@@ -237,7 +240,7 @@ def linked_rows(docs: DataFrame, path: str, threshold: float, recall: float) ->
                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
                .select("node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                        "block", "key"))
-    signed = texts.join(nodes, "key")
+    signed = texts.drop("signature").join(nodes, "key")
 
     def candidates(group):
         pairs = pairs_to_compare(group, least)
