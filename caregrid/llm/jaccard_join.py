@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from caregrid.llm.components import connected_components
 from caregrid.llm.hashing import blank_words, map_groups, mix, windows, word_hashes
+from caregrid.operators.joins import lookup_join
 from caregrid.session import scratch_path
 
 WIDTH = 5
@@ -175,9 +177,10 @@ def row_key() -> Column:
 
 def one_of_each(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """One row of ``docs`` for every ``row`` key in ``rows``, whose ``copies``
-    says how many there are. Only rows that have copies are shuffled for it."""
+    says how many there are. Texts stay where they are while few enough rows are
+    wanted to send their keys to them."""
     keyed = docs.withColumn("_row", row_key())
-    single, repeated = (keyed.join(rows.filter(which).select(F.col("row").alias("_row")), "_row", "left_semi")
+    single, repeated = (lookup_join(keyed, rows.filter(which).select(F.col("row").alias("_row")), "_row", "left_semi")
                         for which in ("copies = 1", "copies > 1"))
     return single.unionByName(repeated.dropDuplicates(["_row"])).select(*[F.col(f"`{c}`") for c in docs.columns])
 
@@ -212,26 +215,31 @@ def linked_rows(docs: DataFrame, path: str, threshold: float, recall: float) ->
             tokens = tokens_of(frame["signature"]) if len(frame) else np.empty((0, TOKENS), np.uint32)
             for run in runs:
                 rows, nodes = next_nodes(np.full(len(frame), run), tokens, threshold)
-                yield pd.DataFrame({"node": nodes, "key": frame["key"].to_numpy()[rows]})
+                yield pd.DataFrame({"node": nodes, "key": frame["key"].to_numpy()[rows], "mark": tokens[rows, 0].astype(np.int32) & 7})
 
     def further_steps(frames):
         for frame in frames:
             if len(frame):
-                rows, nodes = next_nodes(frame["node"].to_numpy().view(np.uint64), tokens_of(frame["signature"]), threshold)
-                yield pd.DataFrame({"node": nodes, "key": frame["key"].to_numpy()[rows]})
+                tokens = tokens_of(frame["signature"])
+                rows, nodes = next_nodes(frame["node"].to_numpy().view(np.uint64), tokens, threshold)
+                yield pd.DataFrame({"node": nodes, "key": frame["key"].to_numpy()[rows], "mark": tokens[rows, 0].astype(np.int32) & 7})
 
     # Split until buckets are small. What is still large at the last depth is
-    # compared in blocks, so nothing is left out.
-    ended, at = None, texts.mapInPandas(first_steps, "node long, key string")
+    # compared in blocks, so nothing is left out. So is a bucket of near copies,
+    # which would only stay together: three bits of a signature value are the
+    # same in most of its texts, and even in any other large bucket.
+    ended, at = None, texts.mapInPandas(first_steps, "node long, key string, mark int")
+    bits = [F.avg(F.getbit("mark", F.lit(i))) for i in range(3)]
+    copies = reduce(lambda a, b: a & b, [~b.between(0.25, 0.75) for b in bits])
     for depth in range(1, DEPTH + 1):
-        sizes = at.groupBy("node").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-        live = written(at.join(sizes, "node"), f"depth-{depth}")
-        large = F.col("size") > (SMALL if depth < DEPTH else 2 ** 62)
+        sizes = at.groupBy("node").agg(F.count(F.lit(1)).alias("size"), copies.alias("copies")).filter("size > 1")
+        live = written(at.drop("mark").join(sizes, "node"), f"depth-{depth}")
+        large = (F.col("size") > SMALL) & ~F.col("copies") & F.lit(depth < DEPTH)
         ended = live.filter(~large) if ended is None else ended.unionByName(live.filter(~large))
         split = live.filter(large)
         if split.isEmpty():
             break
-        at = split.select("node", "key").join(texts.drop("marks"), "key").mapInPandas(further_steps, "node long, key string")
+        at = split.select("node", "key").join(texts.drop("marks"), "key").mapInPandas(further_steps, "node long, key string, mark int")
 
     nodes = ended.groupBy("key").agg(F.collect_list("node").alias("nodes"))
     blocks = F.ceil(F.col("size") / BLOCK)

@@ -186,3 +186,11 @@ def test_empty_tables(spark, docs):
     assert mixed_sizes(none).count() == 0
     assert contamination(none, bench).count() == 0
     assert contamination(docs, bench).filter("size(spans) > 0").count() == 0
+
+
+@pytest.mark.parametrize("small, block", [(8, 4), (16, 1024)])
+def test_large_buckets_are_split_and_compared_in_blocks(docs, monkeypatch, small, block):
+    whole = Counter(map(tuple, similar_texts(docs).collect()))
+    monkeypatch.setattr("caregrid.llm.jaccard_join.SMALL", small)
+    monkeypatch.setattr("caregrid.llm.jaccard_join.BLOCK", block)
+    assert Counter(map(tuple, similar_texts(docs).collect())) == whole
