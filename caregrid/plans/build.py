@@ -12,7 +12,7 @@ every query that reads it.
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -67,23 +67,24 @@ class RawSources(Mapping):
 
 
 class WarehouseBuild:
-    """Lazily built warehouse tables for one set of raw sources. The five
-    tables are written under ``root``, everything else to scratch."""
+    """Lazily built warehouse tables for one set of raw sources. ``table_path``
+    gives the folder of each of the five tables; everything else, and without it
+    they as well, goes to scratch."""
 
     def __init__(self, spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet",
-                 root: str | None = None, multiline: bool | None = None):
+                 table_path: Callable[[str], str] | None = None, multiline: bool | None = None):
         self.spark = spark
         self.paths = dict(paths)
         self.sources = RawSources(spark, self.paths, fmt, multiline)
         self.scratch = scratch_path(spark, "build")
-        self.root = root or self.scratch
+        self.table_path = table_path
         self._tables: dict[str, DataFrame] = {}
         self.rows: dict[str, int] = {}
         self._lock = threading.RLock()
 
     # -- materialisation -------------------------------------------------
     def _written(self, name: str, df: DataFrame) -> DataFrame:
-        path = f"{self.root if name in TABLE_NAMES else self.scratch}/{name}"
+        path = self.table_path(name) if self.table_path and name in TABLE_NAMES else f"{self.scratch}/{name}"
         seen = Observation(f"rows_{name}")
         df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
         self.rows[name] = int(seen.get["rows"])

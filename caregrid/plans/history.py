@@ -79,8 +79,10 @@ def merge_release(spark: SparkSession, target: str, release: DataFrame) -> DataF
     complete, so readers see the table before or after the merge. Merging a
     release again changes no fact.
     """
-    run = new_run()
+    run, base = new_run(), current_run(spark, target)
     merged_release(read_merged(spark, target), release).write.parquet(f"{target.rstrip('/')}/runs/{run}/facts")
+    if current_run(spark, target) != base:
+        raise RuntimeError(f"another release was merged into {target} meanwhile; merge this one again")
     publish(spark, target, run)
     return read_merged(spark, target)
 

@@ -12,7 +12,7 @@ from caregrid.plans import jobs
 def test_hospital_reports_need_the_hospital_source_only(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="src-")
     path = os.path.join(folder, "hospital_info.parquet")
-    shutil.copy(os.path.join(sf0001, "hospital_info.parquet"), path)
+    shutil.copyfile(os.path.join(sf0001, "hospital_info.parquet"), path)
     before = jobs.dim_hospital(spark, folder).count()
     assert sum(r.hospital_count for r in jobs.rating_by_region(spark, folder).collect()) == before
     assert jobs.top_bottom_hospitals_by_state(spark, folder).count() > 0

@@ -81,7 +81,7 @@ def golden(spark):
     paths = {"hospital_info": write_csv(folder, "hospital_info", HOSPITAL_HEADER, HOSPITALS)}
     for table, (header, rows) in MEASURES.items():
         paths[table] = write_csv(folder, table, header, rows)
-    build = WarehouseBuild(spark, paths, fmt="csv", root=os.path.join(folder, "out"))
+    build = WarehouseBuild(spark, paths, fmt="csv")
     return build
 
 
