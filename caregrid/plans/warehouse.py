@@ -101,13 +101,13 @@ def hospital_is_invalid(df: DataFrame):
             | ~F.col("state").isin(list(STATE_CODES)))
 
 
-def hospital_dim(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(dim_hospital, rejected rows). Rejects first, then keeps the first
-    valid row per facility, so an invalid first row cannot hide a valid
-    later one."""
+def hospital_dim(raw: DataFrame, last: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(dim_hospital, rejected rows). Rejects first, then keeps the first (or
+    ``last``) valid row per facility, so an invalid first row cannot hide a
+    valid later one."""
     cleaned = clean_hospitals(raw)
     valid, rejected = split_valid(cleaned, hospital_is_invalid(cleaned), HOSPITAL_REJECT_REASON)
-    dim = dedup_first(valid, ["facility_id"]).select(*HOSPITAL_COLUMNS)
+    dim = dedup_first(valid, ["facility_id"], last=last).select(*HOSPITAL_COLUMNS)
     return dim, rejected.select(*HOSPITAL_COLUMNS, "rejection_reason")
 
 
