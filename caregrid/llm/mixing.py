@@ -99,12 +99,13 @@ def copies_to_take(sized: DataFrame, seed: int = 0, weights: Sequence[float] = W
         .withColumn("offset", F.coalesce(F.sum("groups").over(before), F.lit(0)))
         .withColumnRenamed("source", "s").join(targets, F.col("s").eqNullSafe(F.col("source"))).drop("s", "n", "words")
         .withColumn("mean", F.when(F.col("source_size") > 0, F.least(
-            F.col("target") / F.col("source_size"), F.lit(float(most)))).otherwise(0.0)), "plan")
+            F.col("target") / F.col("source_size"), F.lit(float(most)))).otherwise(0.0))
+        .withColumn("whole", F.floor(F.col("mean") + EPS)), "plan")
     most_groups = plan.agg(F.max(F.col("offset") + F.col("groups"))).first()[0] or 0
 
     p = plan.withColumnsRenamed({"source": "s", "stratum": "t"})
     unit = F.struct("size", F.xxhash64("doc_id", F.lit(seed)).alias("shuffle"), F.col("doc_id").alias("id"),
-                    (F.col("mean") - F.floor("mean")).alias("p"))
+                    F.greatest(F.col("mean") - F.col("whole"), F.lit(0.0)).alias("p"))
     units = (docs.join(p, F.col("source").eqNullSafe(F.col("s")) & (F.col("stratum") == F.col("t")))
              .select("source", (F.col("offset") + F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("groups"))).alias("group"),
                      unit.alias("unit")))
@@ -125,10 +126,10 @@ def copies_to_take(sized: DataFrame, seed: int = 0, weights: Sequence[float] = W
     for part in done:
         rounded = rounded.unionByName(part)
 
-    t = plan.select(F.col("source").alias("s"), "source_size", "target", "mean").distinct()
+    t = plan.select(F.col("source").alias("s"), "source_size", "target", "whole").distinct()
     return (rounded.join(t, F.col("source").eqNullSafe(F.col("s")))
             .select(F.col("unit.id").alias("doc_id"), "source", F.col("unit.size").alias("size"), "source_size", "target",
-                    (F.floor(F.col("mean") + EPS) + F.when(F.col("unit.p") > 0.5, 1).otherwise(0)).cast("long").alias("copies")))
+                    (F.col("whole") + F.when(F.col("unit.p") > 0.5, 1).otherwise(0)).cast("long").alias("copies")))
 
 
 def joined_copies(docs: DataFrame, copies: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 
 from caregrid.llm.decontaminate import contamination, without_benchmark
 from caregrid.llm.jaccard_join import one_per_class, runs_needed, similar_texts
-from caregrid.llm.mixing import mix_documents, mixed_sizes
+from caregrid.llm.mixing import copies_to_take, mix_documents, mixed_sizes
 from caregrid.llm.quality_rules import quality_rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -179,6 +179,12 @@ def test_mix_meets_its_targets(spark, docs, texts):
     assert all(copies[r.doc_id] * r.size == r.taken for r in mixed_sizes(docs).collect())
 
 
+def test_mix_takes_whole_copies_once(spark):
+    # Rounding leaves the mean number of copies just below one.
+    sized = spark.createDataFrame([(i, f"s{i % 2}", i // 2 % 7 + 1) for i in range(1400)], "doc_id long, source string, size long")
+    assert {r.copies for r in copies_to_take(sized, weights=(0.7,)).collect()} == {1}
+
+
 def test_empty_tables(spark, docs):
     none, bench = docs.limit(0), spark.createDataFrame([], "item_id int, text string")
     assert quality_rules(none).count() == 0
