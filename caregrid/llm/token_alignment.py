@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from caregrid.session import scratch_path
 
-SECTION = 2_000_000  # characters that a task aligns at once; a longer text is alone
+SECTION = 1_000_000  # characters that a task aligns at once; a longer text is alone
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 # How byte-level vocabularies cut a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
