@@ -86,21 +86,33 @@ class LanguageModel:
         return language, score
 
 
-def fit_languages(known: DataFrame, per_language: int = 400) -> LanguageModel | None:
+def fit_languages(known: DataFrame, per_language: int = 400, in_all: int = 20_000) -> LanguageModel | None:
     """Learn from at most ``per_language`` texts of each language (columns
-    doc_id, text, lang), the same on every run. None if there are none."""
-    known = known.filter("text IS NOT NULL AND lang IS NOT NULL")
+    doc_id, text, lang) and about ``in_all`` together, the same on every run. A
+    repeated doc_id counts once. None if there are no texts.
+
+    The texts with the smallest hashes are taken. The size of a language tells
+    below which hash they lie, so few rows beyond them are sorted, and only the
+    texts taken leave their place.
+    """
+    known = known.filter("text IS NOT NULL AND lang IS NOT NULL AND doc_id IS NOT NULL")
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("n")).collect()
+    if not sizes:
+        return None
+    most = max(2, min(per_language, in_all // len(sizes)))
+    shares = known.sparkSession.createDataFrame([(r["lang"], (2.0 * most + 50) / max(1, r["n"])) for r in sizes], "lang string, share double")
+    place = F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (known.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-              .filter(F.col("place") <= per_language).select("doc_id", "lang").distinct())
+    picked = (known.select("doc_id", "lang").join(F.broadcast(shares), "lang").filter(place <= F.col("share"))
+              .select("doc_id", "lang").distinct()
+              .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= most).select("doc_id", "lang"))
+    texts = known.join(F.broadcast(picked), ["doc_id", "lang"]).groupBy("doc_id", "lang").agg(F.min("text").alias("text"))
 
     def counted(frames):
         for frame in frames:
             yield pd.DataFrame({"lang": frame["lang"], "x": [letter_counts(t).tobytes() for t in frame["text"]]})
 
-    rows = known.join(picked, ["doc_id", "lang"]).select("lang", "text").mapInPandas(counted, "lang string, x binary").collect()
-    if not rows:
-        return None
+    rows = texts.select("lang", "text").mapInPandas(counted, "lang string, x binary").collect()
     x = np.frombuffer(b"".join(r["x"] for r in rows), np.float32).reshape(-1, SIZE)
     return LanguageModel(x, np.array([r["lang"] for r in rows], object))
 
