@@ -1,10 +1,11 @@
 """URL filters: a sort-merge range join of page addresses with nested rules.
 
 A rule names a host and the beginning of a path, and covers that host and its
-subdomains. Addresses and rules get keys of reversed host labels and path, such
-as ``org.example/es/``. A rule covers the keys that start with its own: an
-interval of the sorted keys. Such intervals are nested or apart, so one sweep
-over sorted keys that tracks the depth of open intervals finds the innermost.
+subdomains. Its key is the reversed host with the path, such as
+``org.example/es/``, and it covers an interval: all keys that start with its own.
+An address has a key for its host and one for each parent host that has rules.
+Intervals are nested or apart, so one sweep over sorted keys that tracks the
+depth of open intervals finds the innermost for each key.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
          ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 RULE_SCHEMA = "host string, path string, verdict string"
-SPREAD = 64
+SWEEP_ROWS = 500_000  # addresses that one task sweeps, about
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -33,13 +34,17 @@ def reversed_host(labels: Column) -> Column:
     return F.array_join(F.reverse(labels), ".")
 
 
+def key_of(reversed_name: str, path: str) -> Column:
+    return F.encode(F.concat(reversed_name, path), "UTF-8")
+
+
 def matching_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The longest rule for each distinct (id, host, path) that has one.
 
     ``rules`` holds host, path and verdict; for repeated rules the verdict
-    ``allow`` wins, and rules with a NULL are ignored. Addresses are dealt out
-    by their id as well as by host, so a host with most of the pages is swept
-    by many tasks; only the rules are copied to each.
+    ``allow`` wins, and rules with a NULL are ignored. A host with many pages
+    is swept in as many parts as their number asks for; only its rules are
+    copied to each.
     """
     rules = (rules.dropna(subset=["host", "path", "verdict"]).groupBy("host", "path")
              .agg(F.min("verdict").alias("verdict"))
@@ -50,19 +55,20 @@ def matching_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     labels = F.split("host", r"\.")
     parents = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(deepest))),
                           lambda n: reversed_host(F.slice(labels, -n, n)))
-    asked = (urls.filter(F.lit(deepest > 0))
-             .select("id", "host", "path", F.explode(parents).alias("rev"))
-             .join(rules.select("rev").distinct(), "rev", "left_semi")
-             .select("rev", F.pmod(F.xxhash64("id", "path"), F.lit(SPREAD)).alias("part"),
-                     F.encode("path", "UTF-8").alias("key"), F.lit(1).alias("order"), F.lit(0).alias("step"),
+    asked = urls.filter(F.lit(deepest > 0)).select("id", "host", "path", F.explode(parents).alias("rev"))
+    parts = (asked.join(rules.select("rev").distinct(), "rev", "left_semi").groupBy("rev")
+             .agg(F.ceil(F.count(F.lit(1)) / F.lit(SWEEP_ROWS)).alias("parts")))
+    asked = (asked.join(parts, "rev")
+             .select("rev", F.pmod(F.xxhash64("id", "path"), "parts").alias("part"),
+                     key_of("rev", "path").alias("key"), F.lit(1).alias("order"), F.lit(0).alias("step"),
                      F.struct("id", "host", "path").alias("page"), F.lit(None).cast("struct<rule:string,verdict:string>").alias("rule")))
 
     # An interval opens at the rule's key and closes behind all that start
     # with it: no UTF-8 text holds the byte FF.
-    start = F.encode("path", "UTF-8")
+    start = key_of("rev", "path")
     edges = F.array(F.struct(start.alias("key"), F.lit(0).alias("order"), F.lit(1).alias("step")),
                     F.struct(F.concat(start, F.unhex(F.lit("FF"))).alias("key"), F.lit(2).alias("order"), F.lit(-1).alias("step")))
-    edge = (rules.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    edge = (rules.join(parts, "rev").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
             .withColumn("edge", F.explode(edges))
             .select("rev", "part", "edge.key", "edge.order", "edge.step",
                     F.lit(None).cast(asked.schema["page"].dataType).alias("page"),
