@@ -158,6 +158,19 @@ def test_contamination_without_an_id(spark):
     assert Counter(tuple(r) for r in without_benchmark(docs, bench).collect()) == Counter([rows[1], rows[3], rows[4]])
 
 
+def test_passage_common_to_all_items(spark):
+    # Made up: every item and every document hold the same twelve words; one
+    # column has a name that the filter uses inside.
+    passage = " ".join(f"w{i}" for i in range(12))
+    bench = spark.createDataFrame([(i, f"i{i} {passage} j{i}") for i in range(200)], "item_id int, text string")
+    docs = spark.createDataFrame([(i, f"{passage} d{i}" if i % 2 else f"d{i}", 0) for i in range(100)], "doc_id long, text string, hit_row int")
+    got = {r.doc_id: r for r in contamination(docs, bench).collect()}
+    everything = sorted(str(i) for i in range(200))
+    assert all(got[i]["items"] == (everything if i % 2 else []) for i in range(100))
+    assert all([tuple(s) for s in got[i].spans] == [(0, 11)] * (i % 2) for i in range(100))
+    assert {r.doc_id for r in without_benchmark(docs, bench).collect()} == set(range(0, 100, 2))
+
+
 def test_mix_meets_its_targets(spark, docs, texts):
     rng = random.Random(3)
     rows = [(i, " ".join(made_up_text(rng, rng.randrange(5, 40))), f"s{i % 4 + (i % 3 == 0)}") for i in range(3000)]
