@@ -22,7 +22,7 @@ from caregrid.session import scratch_path
 
 SPAN = 10
 GRAM = 5
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # what letter_words splits off
+WORD = r"[\p{Alnum}\P{ASCII}]+"  # what letter_words splits off
 BROADCAST_PRINTS = 1_000_000  # shared fingerprints (8 bytes each) up to which texts stay in place
 SHORT_SHARE = 0.5  # of a document's words, from which a short item counts as copied
 
