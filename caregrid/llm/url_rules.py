@@ -1,11 +1,11 @@
 """URL filters: a sort-merge range join of page addresses with nested rules.
 
 A rule names a host and the beginning of a path, and covers that host and its
-subdomains. Its key is the reversed host with the path, such as
-``org.example/es/``, and it covers an interval: all keys that start with its own.
-An address has a key for its host and one for each parent host that has rules.
-Intervals are nested or apart, so one sweep over sorted keys that tracks the
-depth of open intervals finds the innermost for each key.
+subdomains. Reversed hosts turn both into beginnings: ``org.example.`` begins the
+keys of all hosts under example.org, and ``org.example//es/`` those of its pages
+below /es/. Keys with a common beginning are an interval, and intervals are nested
+or apart. One sweep over sorted host keys finds the hosts with rules that cover
+each page, and a second one over addresses the rules that fit its path.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caregrid.session import scratch_path
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
          ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 RULE_SCHEMA = "host string, path string, verdict string"
-SWEEP_ROWS = 500_000  # addresses that one task sweeps, about
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -34,58 +35,66 @@ def reversed_host(labels: Column) -> Column:
     return F.array_join(F.reverse(labels), ".")
 
 
-def key_of(reversed_name: str, path: str) -> Column:
-    return F.encode(F.concat(reversed_name, path), "UTF-8")
+def covering(points: DataFrame, rules: DataFrame) -> DataFrame:
+    """``points`` with ``stack``: the ``value`` of every rule whose ``key``
+    begins the ``key`` of the point, the shortest first.
+
+    ``rules`` holds distinct keys that are not empty. Points and the ends of the
+    rules' intervals are sorted together and cut into ranges of like size, even
+    between equal keys. Each range starts with the stack that is open there.
+    """
+    spark = points.sparkSession
+    begins = F.transform(F.sequence(F.lit(1), F.length("key")), lambda n: F.substring("key", F.lit(1), n))
+    outer = rules.select(F.col("key").alias("start"), "value")
+    open_rule = F.struct(F.length("start").alias("length"), "value")
+    stacks = (rules.select("key", F.explode(begins).alias("start")).join(outer, "start")
+              .groupBy("key").agg(F.sort_array(F.collect_list(open_rule)).alias("open")))
+    # An interval ends behind all keys that start with its own: no UTF-8 text
+    # holds the byte FF. Behind it, the stack is open without its last rule.
+    key = F.encode("key", "UTF-8")
+    opens = F.struct(key.alias("at"), F.lit(0).alias("order"), F.col("open").alias("open"))
+    closes = F.struct(F.concat(key, F.unhex(F.lit("FF"))).alias("at"), F.lit(2).alias("order"),
+                      F.slice("open", F.lit(1), F.size("open") - 1).alias("open"))
+    edges = stacks.select(F.explode(F.array(opens, closes)).alias("edge")).select("edge.*")
+
+    point = F.struct(*points.columns)
+    path = scratch_path(spark, "url-sweep")
+    (points.select(key.alias("at"), F.lit(1).alias("order"), point.alias("point"))
+     .unionByName(edges, allowMissingColumns=True)
+     .repartitionByRange("at", "order", F.xxhash64("point"))
+     .withColumn("part", F.spark_partition_id()).write.parquet(path))
+    rows = spark.read.parquet(path)
+
+    # A row per range: the stack that the ranges before it leave open.
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    first = (rows.groupBy("part").agg(F.max_by("open", F.when(F.col("open").isNotNull(), F.struct("at", "order"))).alias("open"))
+             .select("part", F.last("open", ignorenulls=True).over(earlier).alias("open"),
+                     F.lit(b"").alias("at"), F.lit(-1).alias("order")))
+    sweep = Window.partitionBy("part").orderBy("at", "order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (rows.unionByName(first, allowMissingColumns=True)
+            .withColumn("open", F.last("open", ignorenulls=True).over(sweep)).filter("order = 1")
+            .select("point.*", F.col("open.value").alias("stack")))
 
 
 def matching_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The longest rule for each distinct (id, host, path) that has one.
 
     ``rules`` holds host, path and verdict; for repeated rules the verdict
-    ``allow`` wins, and rules with a NULL are ignored. A host with many pages
-    is swept in as many parts as their number asks for; only its rules are
-    copied to each.
+    ``allow`` wins, and rules with a NULL are ignored.
     """
     rules = (rules.dropna(subset=["host", "path", "verdict"]).groupBy("host", "path")
              .agg(F.min("verdict").alias("verdict"))
              .withColumn("rev", reversed_host(F.split("host", r"\."))))
-    deepest = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 0
-
-    # Each address asks at its own host and at each parent that a rule may name.
-    labels = F.split("host", r"\.")
-    parents = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(deepest))),
-                          lambda n: reversed_host(F.slice(labels, -n, n)))
-    asked = urls.filter(F.lit(deepest > 0)).select("id", "host", "path", F.explode(parents).alias("rev"))
-    parts = (asked.join(rules.select("rev").distinct(), "rev", "left_semi").groupBy("rev")
-             .agg(F.ceil(F.count(F.lit(1)) / F.lit(SWEEP_ROWS)).alias("parts")))
-    asked = (asked.join(parts, "rev")
-             .select("rev", F.pmod(F.xxhash64("id", "path"), "parts").alias("part"),
-                     key_of("rev", "path").alias("key"), F.lit(1).alias("order"), F.lit(0).alias("step"),
-                     F.struct("id", "host", "path").alias("page"), F.lit(None).cast("struct<rule:string,verdict:string>").alias("rule")))
-
-    # An interval opens at the rule's key and closes behind all that start
-    # with it: no UTF-8 text holds the byte FF.
-    start = key_of("rev", "path")
-    edges = F.array(F.struct(start.alias("key"), F.lit(0).alias("order"), F.lit(1).alias("step")),
-                    F.struct(F.concat(start, F.unhex(F.lit("FF"))).alias("key"), F.lit(2).alias("order"), F.lit(-1).alias("step")))
-    edge = (rules.join(parts, "rev").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-            .withColumn("edge", F.explode(edges))
-            .select("rev", "part", "edge.key", "edge.order", "edge.step",
-                    F.lit(None).cast(asked.schema["page"].dataType).alias("page"),
-                    F.struct(F.concat("host", "path").alias("rule"), "verdict").alias("rule")))
-
-    # At depth d the innermost open rule is the last that opened to depth d.
-    sweep = Window.partitionBy("rev", "part").orderBy("key", "order")
-    upto = sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stack = (Window.partitionBy("rev", "part", "depth").orderBy("key", "order")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    found = (asked.unionByName(edge)
-             .withColumn("depth", F.sum("step").over(upto))
-             .withColumn("rule", F.last(F.when(F.col("step") == 1, F.col("rule")), ignorenulls=True).over(stack))
-             .filter(F.col("page").isNotNull() & (F.col("depth") > 0)))
-    return (found.groupBy("page")
-            .agg(F.max_by("rule", F.struct(F.length("rule.rule"), F.length("rev"))).alias("rule"))
-            .select("page.*", "rule.*"))
+    under = covering(urls.withColumn("key", F.concat(reversed_host(F.split("host", r"\.")), F.lit("."))),
+                     rules.select(F.concat("rev", F.lit(".")).alias("key"), F.col("rev").alias("value")).distinct())
+    # No host holds a slash, so it keeps the keys of different hosts apart.
+    address = F.concat("rev", F.lit("/"), "path")
+    found = covering(under.select("id", "host", "path", F.explode("stack").alias("rev")).withColumn("key", address),
+                     rules.select(address.alias("key"), F.struct(F.concat("host", "path").alias("rule"), "verdict").alias("value")))
+    longest = F.element_at("stack", -1)
+    return (found.filter(F.size("stack") > 0).groupBy("id", "host", "path")
+            .agg(F.max_by(longest, F.struct(F.length(longest["rule"]), F.length("rev"))).alias("rule"))
+            .select("id", "host", "path", "rule.*"))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataFrame:

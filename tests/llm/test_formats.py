@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from caregrid.llm.chat_format import fold_events, format_digests, formatted_text, loss_text, read_turns, render
 from caregrid.llm.sharding import assign_shards, fill_slots
-from caregrid.llm.url_rules import judge_urls
+from caregrid.llm.url_rules import covering, judge_urls
 
 # Made-up events: a streamed answer, an edit, a new answer, and texts full of
 # control strings.
@@ -58,6 +59,21 @@ def test_longest_rule_wins(spark):
     assert {r.verdict for r in judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
 
 
+def test_intervals_stay_open_across_ranges(spark):
+    # Many ranges, and half of all points have one key.
+    rng = random.Random(2)
+    keys = sorted({"".join(rng.choice("ab") for _ in range(rng.randrange(1, 6))) for _ in range(30)})
+    points = [(i, "abba" if i % 2 else "".join(rng.choice("abc") for _ in range(rng.randrange(8)))) for i in range(2000)]
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    try:
+        rows = covering(spark.createDataFrame(points, "id long, key string"),
+                        spark.createDataFrame([(k, k) for k in keys], "key string, value string")).collect()
+    finally:
+        spark.conf.set(name, "true")
+    assert {r.id: r.stack or [] for r in rows} == {i: [k for k in sorted(keys, key=len) if p.startswith(k)] for i, p in points}
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"n{i}" for i in range(10)]
     before, after = fill_slots(names, 10007), fill_slots(names[:-1], 10007)
