@@ -2,10 +2,11 @@
 
 Every document of a source should be taken ``target / source size`` times. The
 whole part of that number is certain. The fractions are rounded in pairs: two
-documents share their mass at random until one of them has 0 or 1 and the other
-carries the rest on. Groups of documents do this side by side, and what each
+documents pass words to each other at random until one of them has 0 or 1 and the
+other carries the rest on. Groups of documents do this side by side, and what each
 leaves over meets in the next level of a tree, until one document per source is
-left. Neighbours have similar sizes, so the words taken stay near the target.
+left. No step changes the expected number of words, so only the rounding of that
+last document moves a source off its target.
 """
 
 from __future__ import annotations
@@ -58,18 +59,19 @@ def settle(units: Column, seed: Column) -> Column:
     final ``p`` (0 or 1) as ``done`` and the one that carries the rest as ``rest``."""
     def meet(state: Column, new: Column) -> Column:
         old = state["rest"]
-        p, q = old["p"], new["p"]
-        u = draw(old["id"], new["id"], seed)
-        small = p + q < 1
-        # Below 1 in all, one unit gets 0 and the other the sum; else one gets
-        # 1 and the other what is over. Both keep their expected values.
-        old_carries = F.when(small, u * (p + q) < p).otherwise(u * (2 - p - q) < 1 - q)
-        left = F.when(small, p + q).otherwise(p + q - 1)
-        settled = F.when(small, 0.0).otherwise(1.0)
-        carrier, other = F.when(old_carries, old).otherwise(new), F.when(old_carries, new).otherwise(old)
+        a, b, p, q = old["words"], new["words"], old["p"], new["p"]
+        # Words that can move to the old unit until it is full or the new one
+        # empty, and back. The odds keep the expected value of both.
+        up, down = F.least(a * (1 - p), b * q), F.least(a * p, b * (1 - q))
+        rises = draw(old["id"], new["id"], seed) * (up + down) < down
+        old_settled = F.when(rises, a * (1 - p) <= b * q).otherwise(a * p <= b * (1 - q))
+        moved = F.when(rises, up).otherwise(-down)
+        left = F.when(old_settled, q - moved / b).otherwise(p + moved / a)
+        settled = F.when(rises == old_settled, 1.0).otherwise(0.0)
+        carrier, other = F.when(old_settled, new).otherwise(old), F.when(old_settled, old).otherwise(new)
         # The other unit is settled. A carrier with 0 or 1 left changes nothing later on.
         return F.struct(F.concat(state["done"], F.array(other.withField("p", settled))).alias("done"),
-                        carrier.withField("p", left).alias("rest"))
+                        carrier.withField("p", F.greatest(F.lit(0.0), F.least(F.lit(1.0), left))).alias("rest"))
 
     none = F.filter(units, lambda _: F.lit(False))
     return F.aggregate(F.slice(units, F.lit(2), F.greatest(F.size(units) - 1, F.lit(0))),
@@ -87,7 +89,7 @@ def copies_to_take(sized: DataFrame, seed: int = 0, weights: Sequence[float] = W
         return spark.read.parquet(f"{root}/{name}")
 
     # Strata of similar sizes, the largest first, cut into groups by hash.
-    stratum = -F.floor(4 * F.log2(F.col("size") + 1.0)).cast("int")
+    stratum = -F.floor(4 * F.log2(F.col("size") * F.col("rows") + 1.0)).cast("int")
     docs = written(sized.groupBy("doc_id", "source", "size").agg(F.count(F.lit(1)).alias("rows"))
                    .withColumn("stratum", stratum), "documents")
     strata = written(docs.groupBy("source", "stratum").agg(
@@ -104,7 +106,8 @@ def copies_to_take(sized: DataFrame, seed: int = 0, weights: Sequence[float] = W
     most_groups = plan.agg(F.max(F.col("offset") + F.col("groups"))).first()[0] or 0
 
     p = plan.withColumnsRenamed({"source": "s", "stratum": "t"})
-    unit = F.struct("size", F.xxhash64("doc_id", F.lit(seed)).alias("shuffle"), F.col("doc_id").alias("id"),
+    words = F.greatest(F.col("size") * F.col("rows"), F.lit(1)).cast("double")
+    unit = F.struct(words.alias("words"), "size", F.xxhash64("doc_id", F.lit(seed)).alias("shuffle"), F.col("doc_id").alias("id"),
                     F.greatest(F.col("mean") - F.col("whole"), F.lit(0.0)).alias("p"))
     units = (docs.join(p, F.col("source").eqNullSafe(F.col("s")) & (F.col("stratum") == F.col("t")))
              .select("source", (F.col("offset") + F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("groups"))).alias("group"),

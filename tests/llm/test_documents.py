@@ -192,6 +192,18 @@ def test_mix_meets_its_targets(spark, docs, texts):
     assert all(copies[r.doc_id] * r.size == r.taken for r in mixed_sizes(docs).collect())
 
 
+def test_mix_misses_by_one_text_at_most(spark):
+    rng = random.Random(8)
+    rows = [(i, f"s{i % 5}", rng.choice([3, 40, 300, 900])) for i in range(1000)]
+    rows += [(-1, "s0", 50)] * 60  # one document, delivered many times
+    taken, target = Counter(), {}
+    copies = {r.doc_id: r for r in copies_to_take(spark.createDataFrame(rows, "doc_id long, source string, size long")).collect()}
+    for i, source, size in rows:
+        taken[source] += copies[i].copies * size
+        target[source] = copies[i].target
+    assert all(abs(taken[s] - target[s]) <= 3000 if s == "s0" else abs(taken[s] - target[s]) <= 900 for s in target)
+
+
 def test_mix_takes_whole_copies_once(spark):
     # Rounding leaves the mean number of copies just below one.
     sized = spark.createDataFrame([(i, f"s{i % 2}", i // 2 % 7 + 1) for i in range(1400)], "doc_id long, source string, size long")
