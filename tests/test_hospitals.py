@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from caregrid.plans import search
 from caregrid.plans.duplicates import duplicate_hospitals, match_probabilities
 from caregrid.plans.hospital_history import read_history, results_by_version, take_in_release
 from caregrid.plans.schema import DIM_HOSPITAL, HOSPITAL_COLUMNS
@@ -46,6 +48,20 @@ def test_misspelt_names_find_their_hospital_first(spark, towns):
         assert [h[0] for h in hits] == list(range(1, len(hits) + 1)) and len(hits) <= 3 and len({h[1] for h in hits}) == len(hits)
 
 
+def test_searches_with_common_runs_go_by_pairs_of_words(spark, monkeypatch):
+    # Made up: runs of every name lead to many hospitals, and one text has many copies.
+    monkeypatch.setattr(search, "PROBED", 20)
+    monkeypatch.setattr(search, "PAIRED", 5)
+    names = [(f"{i:03}", f"{a} {b} Hospital", c, "TX") for i, (a, b, c) in enumerate(
+        product(["Northgate", "Northfield", "Northwood"], ["Memorial", "General"], ["Northgate", "Northville", "Northport"]))]
+    rows = names + [(f"copy{i:02}", *names[7][1:]) for i in range(30)]
+    hospitals = spark.createDataFrame(rows, "facility_id string, name string, city string, state string")
+    typed = [(i, f"{name} {city} {state}".lower().replace("memorial", "memrial").replace("general", "genral")) for i, name, city, state in names]
+    found = search.search_hospitals(hospitals, spark.createDataFrame(typed, "search_id string, search_text string")).collect()
+    assert {r.search_id: r.facility_id for r in found if r.hit_rank == 1} == {i: i for i, *_ in names}
+    assert [r.facility_id for r in sorted(found, key=lambda r: r.hit_rank) if r.search_id == "007"] == ["007"] + [f"copy{i:02}" for i in range(9)]
+
+
 def test_a_changed_owner_counts_from_its_date(spark):
     target = tempfile.mkdtemp(prefix="history-")
     day = dt.date
