@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from caregrid.plans import jobs
+from caregrid.plans import build, jobs
 from caregrid.plans.warehouse import measure_dim
 
 
@@ -36,3 +36,9 @@ def test_measures_are_found_without_sorting_the_rows(spark, capsys):
     measure_dim(staged).explain()
     operators = [line for line in capsys.readouterr().out.splitlines() if "Aggregate" in line]
     assert "HashAggregate" in operators[-1]  # the one that reads the staged rows
+
+
+def test_built_tables_are_cut_into_files_of_bounded_rows(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(build, "FILE_ROWS", 500)
+    staged = build.WarehouseBuild(spark, build.wh.raw_paths(sf0001)).staged()
+    assert staged.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] == 500
