@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from caregrid.operators.column_matching import best_assignment, match_columns
-from caregrid.plans.dependencies import column_dependencies
+from caregrid.plans.dependencies import column_dependencies, distinct_cells, least_violations, violations
 
 
 def test_assignment_is_the_best_of_all():
@@ -74,3 +74,16 @@ def test_dependencies_equal_trying_all(spark):
     assert {tuple(r) for r in column_dependencies(df).collect()} == want
     assert any("," in x for x, *_ in want) and any(broken for *_, broken in want)
     assert column_dependencies(df.limit(0)).count() == 0
+
+
+def test_blocks_rule_out_what_repeats_of_a_varied_column_contradict(spark):
+    # Made up: 3 rows per id and day with values of their own; one id has far more rows.
+    rows = [(f"i{i}", f"d{i % 5}", f"v{(7 * i + k) % 11}") for i in range(3000) for k in range(3)]
+    rows += [("i0", f"d{k % 900}", f"v{k % 11}") for k in range(2000)]
+    df = spark.createDataFrame(rows, "id string, day string, value string")
+    cells, lead = distinct_cells(df)
+    assert lead == "c0" and cells.count() == len(set(rows))
+    least = least_violations(cells, [(0, 0, 1), (0, 1, 2), (1, 1, 2)])
+    exact = {(r["first"], r["second"], r["target"]): r["violating_rows"] for r in violations(cells, least).collect()}
+    assert all(n <= exact[c] for c, n in least.items())
+    assert least[0, 1, 2] == exact[0, 1, 2] > len(rows) // 2
