@@ -69,3 +69,19 @@ def test_lookup_join_broadcasts_only_proven_small_sides(spark, tables):
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in small
     assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
+
+
+def test_files_are_numbered_in_their_order(spark):
+    from pyspark.sql import functions as F
+
+    from caregrid.plans.warehouse import with_short_order
+
+    # Made up: three files of two sources, one of them read in two parts.
+    places = [(1, "b/2", 0, 5), (0, "b/10", 700, 1), (0, "b/10", 0, 9), (1, "a/é", 0, 2), (0, "b/10", 0, 3)]
+    staged = spark.createDataFrame([(i, p) for i, p in enumerate(places)],
+                                   "id int, _ord struct<source: int, file: string, block: bigint, row: bigint>")
+    short = with_short_order(staged)
+    assert short.columns == ["id", "_ord"]
+    assert {f.dataType.simpleString() for f in short.schema["_ord"].dataType} == {"int", "bigint"}
+    in_order = lambda df: [r["id"] for r in df.orderBy(F.col("_ord")).collect()]
+    assert in_order(short) == in_order(staged) == [4, 2, 1, 3, 0]
