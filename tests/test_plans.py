@@ -85,3 +85,14 @@ def test_files_are_numbered_in_their_order(spark):
     assert {f.dataType.simpleString() for f in short.schema["_ord"].dataType} == {"int", "bigint"}
     in_order = lambda df: [r["id"] for r in df.orderBy(F.col("_ord")).collect()]
     assert in_order(short) == in_order(staged) == [4, 2, 1, 3, 0]
+
+
+def test_rows_are_not_shuffled_to_find_keys_of_a_large_lookup(spark, tmp_path):
+    from caregrid.operators import joins
+    spark.createDataFrame([("a", 1), ("a", 2), ("x", 3), (None, 4)], "k string, v int").write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    lookup = spark.createDataFrame([("a",), ("b",), ("c",)], "k string")
+    for most, listed, known in ((3, {"a", "b", "c"}, True), (2, {"x"}, False)):
+        keys, is_known = joins.key_list(lookup, "k", rows, most)
+        assert is_known is known and {r.k for r in keys.collect()} == listed
+        assert "BroadcastHashJoin" in plan(rows.join(keys, "k", "left"))
