@@ -26,6 +26,12 @@ def resampled_means(scores: np.ndarray, counts: np.ndarray, resamples: int, seed
                            for done in range(0, resamples, rows)]) / n
 
 
+def hundredths(means: np.ndarray) -> np.ndarray:
+    """Means rounded as in reports (to 10 decimals, then to 2), times 100."""
+    fine = np.rint(means * 1e10).astype(np.int64)
+    return np.sign(fine) * ((np.abs(fine) + 50_000_000) // 100_000_000)
+
+
 def rank_uncertainty(facts: DataFrame, resamples: int = 400, tail: float = 0.05) -> DataFrame:
     """Each hospital's rank by composite score, and the ranks that cut off the
     lowest and the highest ``tail`` of its ranks over many resamples.
@@ -36,33 +42,46 @@ def rank_uncertainty(facts: DataFrame, resamples: int = 400, tail: float = 0.05)
     many facts costs no more than its distinct scores. Draws are seeded by the
     hospital's id: running again gives the same rows. Facts without a score are
     left out.
+
+    Draws move as arrays, one for each resample of a block of hospitals: first to
+    the other blocks of their resample to be ranked, then back to their block. A
+    task that ranks a resample holds a few numbers per hospital.
     """
     spark = facts.sparkSession
     scored = facts.filter("score IS NOT NULL")
     composites = scored.groupBy("facility_id").agg(round2(exact_mean(F.col("score"))).alias("composite_score"))
     ranked = competition_rank(composites, "composite_score", "composite_rank")
+    place = max(1, round(tail * resamples))
 
     def drawn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            means = [resampled_means(np.asarray(s, float), np.asarray(n, np.int64), resamples, seed)
-                     for s, n, seed in zip(frame["scores"], frame["counts"], frame["seed"])]
-            yield pd.DataFrame({"facility_id": frame["facility_id"], "means": means})
+            if len(frame):
+                means = np.stack([hundredths(resampled_means(np.asarray(s, float), np.asarray(n, np.int64), resamples, seed))
+                                  for s, n, seed in zip(frame["scores"], frame["counts"], frame["seed"])], axis=1)
+                ids = list(frame["facility_id"])
+                yield pd.DataFrame({"block": ids[0], "facilities": [ids] + [None] * (resamples - 1),
+                                    "resample": range(resamples), "means": list(means)})
+
+    def placed(resample: pd.DataFrame) -> pd.DataFrame:
+        ordered = np.sort(np.concatenate(list(resample["means"])))
+        ranks = [(len(ordered) - np.searchsorted(ordered, m, "right") + 1).astype(np.int32) for m in resample["means"]]
+        return pd.DataFrame({"block": resample["block"], "facilities": resample["facilities"], "ranks": ranks})
+
+    def cut_off(block: pd.DataFrame) -> pd.DataFrame:
+        ranks = np.sort(np.stack(list(block["ranks"])), axis=0)
+        return pd.DataFrame({"facility_id": block["facilities"].dropna().iloc[0],
+                             "rank_low": ranks[place - 1], "rank_high": ranks[-place]})
 
     path = scratch_path(spark, "resampled-composites")
     (scored.groupBy("facility_id", F.col("score").cast("double").alias("score")).agg(F.count(F.lit(1)).alias("n"))
      .groupBy("facility_id").agg(F.sort_array(F.collect_list(F.struct("score", "n"))).alias("s"))
      .select("facility_id", F.col("s.score").alias("scores"), F.col("s.n").alias("counts"),
              F.abs(F.xxhash64("facility_id") % (1 << 62)).alias("seed"))
-     .mapInPandas(drawn, "facility_id string, means array<double>").write.parquet(path))
-    draws = (spark.read.parquet(path).select("facility_id", F.posexplode("means").alias("resample", "mean"))
-             .select("facility_id", "resample", round2(F.col("mean")).alias("composite_score")))
-
-    ranks = (competition_rank(draws, "composite_score", "rank", ["resample"])
-             .groupBy("facility_id").agg(F.sort_array(F.collect_list("rank")).alias("ranks")))
-    place = max(1, round(tail * resamples))
-    return ranked.join(ranks, "facility_id").select(
-        "facility_id", "composite_score", "composite_rank",
-        F.element_at("ranks", place).alias("rank_low"), F.element_at("ranks", -place).alias("rank_high"))
+     .mapInPandas(drawn, "block string, facilities array<string>, resample int, means array<long>").write.parquet(path))
+    ranks = (spark.read.parquet(path)
+             .groupBy("resample").applyInPandas(placed, "block string, facilities array<string>, ranks array<int>")
+             .groupBy("block").applyInPandas(cut_off, "facility_id string, rank_low int, rank_high int"))
+    return ranked.join(ranks, "facility_id").select("facility_id", "composite_score", "composite_rank", "rank_low", "rank_high")
 
 
 def rank_uncertainty_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
-from caregrid.plans.rank_uncertainty import rank_uncertainty
+from caregrid.plans.rank_uncertainty import hundredths, rank_uncertainty
 from caregrid.plans.slicer_summary import SLICERS, all_slices, answer, summary_cells
 
 
@@ -36,6 +36,14 @@ def test_rank_intervals_cover_what_resampling_gives(spark):
         assert got[h].composite_rank == 1 + sum(c > composites[h] for c in composites.values())
 
 
+def test_draws_are_ranked_without_a_row_for_each(spark, capsys):
+    facts = spark.createDataFrame([("a", 1), ("b", 2)], "facility_id string, score int").selectExpr("facility_id", "cast(score as decimal(12,4)) score")
+    rank_uncertainty(facts, resamples=20).explain()
+    assert "Generate" not in capsys.readouterr().out
+    assert list(hundredths(np.array([1.005, -1.005, 2.675, 99.994999, 0.0]))) == [101, -101, 268, 9999, 0]
+    assert rank_uncertainty(facts.limit(0)).isEmpty()
+
+
 @pytest.fixture(scope="module")
 def hospitals_and_facts(spark):
     """Made-up hospitals, some with missing attributes, and 6,000 facts."""
